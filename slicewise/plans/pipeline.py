@@ -1,0 +1,260 @@
+"""End-to-end load jobs over a ``Warehouse``.
+
+A run loads a season's week range: conformed games and player lines per
+slice, team-week sums and insights per slice, the rolling deviation of every
+requested season, and one report per requested slice.  Each layer is written
+and read back before the next is built, which cuts lineage (a lost executor
+recomputes from the last written layer, not from the raw feed) and lets a
+stopped run be resumed layer by layer.
+
+The driver only handles control data: requested slice keys, season numbers
+and load requests.  Rows never pass through it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slicewise.operators.conform import check_week_range, conform_player_lines, conform_schedule
+from slicewise.operators.metrics import leaders, team_week_metrics, with_shares
+from slicewise.operators.report import weekly_reports
+from slicewise.operators.requests import validate_requests
+from slicewise.operators.trends import rolling_deviation
+from slicewise.operators.validation import unmatched_lines
+from slicewise.plans.store import (
+    read_or_empty,
+    read_text_slices,
+    replace_seasons,
+    replace_slices,
+    slice_filter,
+    write_text_slices,
+)
+from slicewise.plans.warehouse import REQUEST_LOG, Warehouse
+from slicewise.spec import FOOTBALL, SliceSpec
+
+
+@dataclass(frozen=True)
+class SliceRange:
+    """Seasons and an inclusive week range: the slices one run (re)loads."""
+
+    seasons: tuple[int, ...]
+    first_week: int
+    last_week: int
+
+    def __post_init__(self) -> None:
+        check_week_range(self.first_week, self.last_week)
+
+    @property
+    def slices(self) -> list[tuple[int, int]]:
+        return [(s, w) for s in self.seasons for w in range(self.first_week, self.last_week + 1)]
+
+
+def present_seasons(df: DataFrame, column: str = "season") -> tuple[int, ...]:
+    """Distinct non-NULL seasons of ``df`` (a handful of numbers)."""
+    return tuple(sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()))
+
+
+def slice_range(
+    raw: DataFrame, seasons: Iterable[int] | None = None, weeks: tuple[int, int] | None = None, spec: SliceSpec = FOOTBALL
+) -> SliceRange:
+    first, last = weeks if weeks is not None else (spec.first_period, spec.last_period)
+    chosen = tuple(int(s) for s in seasons) if seasons is not None else present_seasons(raw)
+    return SliceRange(chosen, first, last)
+
+
+def _slices_frame(spark: SparkSession, slices: Sequence[tuple[int, int]]) -> DataFrame:
+    return spark.createDataFrame(list(slices), "season int, week int")
+
+
+# --- one layer each ---------------------------------------------------------------
+
+
+def load_player_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, request: SliceRange) -> None:
+    """Conform raw lines of the requested slices into the player table and quarantine."""
+    lines = conform_player_lines(raw, request.seasons, (request.first_week, request.last_week))
+    replace_slices(spark, wh.player_lines, lines, request.slices)
+    stored = wh.player_lines.read(spark).where(slice_filter(["season", "week"], request.slices))
+    replace_slices(spark, wh.unmatched_lines, unmatched_lines(stored), request.slices)
+
+
+def load_games(spark: SparkSession, raw_schedule: DataFrame, wh: Warehouse, request: SliceRange) -> None:
+    """Conform the fixtures of the requested slices into the games table."""
+    games = conform_schedule(raw_schedule, request.seasons, (request.first_week, request.last_week))
+    replace_slices(spark, wh.games, games, request.slices)
+
+
+def build_marts(spark: SparkSession, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
+    """Team-week sums and insights of the given slices, from the stored player lines."""
+    chosen = slice_filter(["season", "week"], slices)
+    lines = wh.player_lines.read(spark).where(chosen)
+    replace_slices(spark, wh.team_weeks, team_week_metrics(lines), slices)
+    metrics = wh.team_weeks.read(spark).where(chosen)
+    replace_slices(spark, wh.insights, with_shares(metrics, leaders(lines)), slices)
+
+
+def refresh_volatility(spark: SparkSession, wh: Warehouse, seasons: Iterable[int]) -> None:
+    """Recompute whole seasons of rolling deviation from the stored team-weeks."""
+    seasons = sorted(set(int(s) for s in seasons))
+    deviation = rolling_deviation(wh.team_weeks.read(spark), seasons)
+    replace_seasons(spark, wh.volatility, deviation, seasons)
+
+
+def publish_reports(
+    spark: SparkSession,
+    path: str,
+    slices: Sequence[tuple[int, int]],
+    team_weeks: DataFrame,
+    insights: DataFrame | None,
+    volatility: DataFrame | None,
+) -> DataFrame:
+    """Write one report per requested slice under ``path``, replacing earlier ones.
+
+    Returns the stored reports of those slices, read back.
+    """
+    reports = weekly_reports(_slices_frame(spark, slices), team_weeks, insights, volatility)
+    write_text_slices(reports.select("report", "season", "week"), path)
+    return read_text_slices(spark, path).where(slice_filter(["season", "week"], slices))
+
+
+def write_reports(spark: SparkSession, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> DataFrame:
+    """Reports of the given slices from the warehouse's stored tables."""
+    return publish_reports(
+        spark,
+        wh.reports_path,
+        slices,
+        wh.team_weeks.read(spark),
+        wh.insights.read(spark),
+        wh.volatility.read(spark),
+    )
+
+
+# --- whole runs --------------------------------------------------------------------
+
+
+def refresh_week_range(
+    spark: SparkSession,
+    raw_stats: DataFrame,
+    raw_schedule: DataFrame | None,
+    wh: Warehouse,
+    seasons: Iterable[int] | None = None,
+    weeks: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Load a week range end to end and return the reports of its slices.
+
+    Reloading a week refreshes its season's rolling deviation (later weeks
+    depend on it) but only the reports of the requested weeks.
+    """
+    request = slice_range(raw_stats, seasons, weeks)
+    if raw_schedule is not None:
+        load_games(spark, raw_schedule, wh, request)
+    load_player_lines(spark, raw_stats, wh, request)
+    build_marts(spark, wh, request.slices)
+    refresh_volatility(spark, wh, request.seasons)
+    return write_reports(spark, wh, request.slices)
+
+
+def replace_team_week_slices(
+    spark: SparkSession, raw_stats: DataFrame, wh: Warehouse, slices: Sequence[tuple[int, int]]
+) -> None:
+    """Rebuild the stored team-weeks of the given slices straight from raw lines."""
+    seasons = sorted({s for s, _ in slices})
+    lines = conform_player_lines(raw_stats, seasons).where(slice_filter(["season", "week"], slices))
+    replace_slices(spark, wh.team_weeks, team_week_metrics(lines), slices)
+
+
+def _request_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_or_empty(spark, wh.request_log_path, REQUEST_LOG)
+
+
+def apply_load_requests(spark: SparkSession, requests: DataFrame, raw_stats: DataFrame, wh: Warehouse) -> DataFrame:
+    """Apply every not-yet-applied load request to the stored team-week table.
+
+    Invalid requests are logged with their reason and change nothing.  Valid
+    requests are taken in ``requested_at`` order; each one replaces its
+    season's named slices with sums rebuilt from the raw lines, so applying
+    them one by one leaves the same table as replacing the union of their
+    slices once, which is what is done.  Requests are logged only after the
+    table write, so a run stopped in between is resumed by running again:
+    logged requests are skipped and the rest are reapplied idempotently.
+
+    Returns the log of this run (request_id, season, outcome, reason).
+    """
+    checked = validate_requests(requests)
+    done = _request_log(spark, wh).select("request_id")
+    pending = (
+        checked.join(done, "request_id", "left_anti")
+        .orderBy("requested_at", "request_id")
+        .select("request_id", "season", "valid", "weeks_list", "reason", "requested_at")
+        .collect()
+    )
+    slices = sorted({(r.season, w) for r in pending if r.valid for w in r.weeks_list})
+    if slices:
+        replace_team_week_slices(spark, raw_stats, wh, slices)
+    entries = spark.createDataFrame(
+        [
+            (r.request_id, r.season, "applied" if r.valid else "rejected", r.reason, r.requested_at)
+            for r in pending
+        ],
+        "request_id bigint, season int, outcome string, reason string, requested_at timestamp",
+    ).withColumn("logged_at", F.current_timestamp())
+    entries.select(*REQUEST_LOG.fieldNames()).write.mode("append").parquet(wh.request_log_path)
+    return entries
+
+
+def slice_status(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rows per slice in the team-week, insights and volatility tables."""
+    keys = ["season", "week"]
+
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    return (
+        count(wh.team_weeks.read(spark), "team_week_rows")
+        .join(count(wh.insights.read(spark), "insight_rows"), keys, "full")
+        .join(count(wh.volatility.read(spark), "volatility_rows"), keys, "full")
+        .na.fill(0, ["team_week_rows", "insight_rows", "volatility_rows"])
+    )
+
+
+def unfinished_slices(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
+    """Slices whose team-weeks have no insights or no rolling deviation rows."""
+    status = slice_status(spark, wh)
+    broken = status.where(
+        (F.col("team_week_rows") > 0) & ((F.col("insight_rows") == 0) | (F.col("volatility_rows") == 0))
+    )
+    return sorted((r.season, r.week) for r in broken.select("season", "week").collect())
+
+
+def resume_after_stop(
+    spark: SparkSession, raw_stats: DataFrame, wh: Warehouse, raw_schedule: DataFrame | None = None
+) -> list[tuple[int, int]]:
+    """Rerun the load of every slice a stopped run left half-written.
+
+    Such a slice has team-weeks but lacks insights or volatility.  Its load is
+    rerun from the raw feed (player lines, team-weeks, insights), its seasons'
+    rolling deviation is recomputed and its report rewritten, after which all
+    tables agree again.  Returns the repaired slices.
+    """
+    broken = unfinished_slices(spark, wh)
+    for season in sorted({s for s, _ in broken}):
+        weeks = sorted(w for s, w in broken if s == season)
+        # One request per contiguous run of weeks.
+        runs, start = [], weeks[0]
+        for prev, cur in zip(weeks, weeks[1:] + [None]):
+            if cur != prev + 1:
+                runs.append((start, prev))
+                start = cur
+        for first, last in runs:
+            request = SliceRange((season,), first, last)
+            if raw_schedule is not None:
+                load_games(spark, raw_schedule, wh, request)
+            load_player_lines(spark, raw_stats, wh, request)
+            build_marts(spark, wh, request.slices)
+    if broken:
+        refresh_volatility(spark, wh, {s for s, _ in broken})
+        write_reports(spark, wh, broken)
+    return broken
