@@ -54,4 +54,6 @@ def is_unreadable(text: Column) -> Column:
 def is_fractional(text: Column) -> Column:
     """True for a readable text whose value is not a whole number ('12.7', not '87.0')."""
     value = number_text(text).try_cast("double")
-    return text.rlike(DECIMAL_PATTERN) & (value != F.floor(value))
+    # Every double of magnitude 2**53 or more (infinity included) is whole.
+    in_range = F.abs(value) < F.lit(float(2**53))
+    return text.rlike(DECIMAL_PATTERN) & in_range & (value != F.floor(value))

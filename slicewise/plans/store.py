@@ -253,7 +253,5 @@ def write_text_slices(reports: DataFrame, path: str, partition_by: Sequence[str]
 def read_text_slices(spark: SparkSession, path: str, column: str = "report") -> DataFrame:
     """Whole texts written by ``write_text_slices``, one row per slice."""
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
-        .select("season", "week", F.regexp_replace("value", "\n$", "").alias(column))
+        spark.read.text(path, wholetext=True).select("season", "week", F.regexp_replace("value", "\n$", "").alias(column))
     )

@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be set on the session."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder (``spark.checkpoint.dir``, or the context's)."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     return folder.rstrip("/")
