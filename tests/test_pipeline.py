@@ -1,0 +1,165 @@
+"""End-to-end loads, reruns, backfills, resume after a stop and load requests."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from slicewise.operators.requests import validate_requests
+from slicewise.plans import pipeline
+from slicewise.plans.store import clear_partitions, replace_seasons
+from slicewise.plans.warehouse import Warehouse
+from tests.example import raw_lines
+
+
+def _schedule(spark):
+    # Made-up fixtures for the example season; no ids, so they are made up per slice.
+    return spark.createDataFrame(
+        [(2030, 1, "BAY", "ARC"), (2030, 2, "COL", "ARC"), (2030, 4, "BAY", "ARC"), (2030, 5, "COL", "ARC")],
+        "season int, week int, away_team string, home_team string",
+    )
+
+
+def _snapshot(spark, wh):
+    def rows(table, cols):
+        return sorted(tuple(r) for r in table.read(spark).select(*cols).collect())
+
+    return (
+        rows(wh.team_weeks, ["season", "week", "team", "opponent", "team_total_yards"]),
+        rows(wh.insights, ["season", "week", "team", "top_player_name", "top_player_yards"]),
+        [(s, w, t, None if v is None else round(v, 9)) for s, w, t, v in rows(wh.volatility, ["season", "week", "team", "rolling_std_total_yards"])],
+    )
+
+
+def test_range_load_writes_every_layer_and_reports(spark, scratch):
+    wh = Warehouse(scratch)
+    reports = pipeline.refresh_week_range(spark, raw_lines(spark), _schedule(spark), wh, [2030], (1, 5))
+    texts = {r.week: r.report for r in reports.collect()}
+    assert sorted(texts) == [1, 2, 3, 4, 5]
+    assert "had high dependency vs BAY (73% of offense via Ames)" in texts[1]
+    assert "Not enough prior weeks" in texts[3] and "- **" not in texts[3]
+    assert "consistent" not in texts[4] and "leaned run-heavy vs ARC (pass share 12%)" in texts[4]
+    tw, ins, vol = _snapshot(spark, wh)
+    assert len(tw) == 7 and len(ins) == 7 and len(vol) == 7
+    games = sorted(r.game_id for r in wh.games.read(spark).collect())
+    assert games[0] == "2030_W1_BAY_at_ARC"
+    quarantined = sorted(r.player_name for r in wh.unmatched_lines.read(spark).collect())
+    assert quarantined == ["Avis", "Nix"]
+
+
+def test_rerun_changes_nothing(spark, scratch):
+    wh = Warehouse(scratch)
+    raw = raw_lines(spark)
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    before = _snapshot(spark, wh)
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    assert _snapshot(spark, wh) == before
+
+
+def test_single_weeks_in_any_order_equal_one_range_load(spark, scratch):
+    raw = raw_lines(spark)
+    whole = Warehouse(f"{scratch}/whole")
+    pipeline.refresh_week_range(spark, raw, None, whole, [2030], (1, 5))
+    single = Warehouse(f"{scratch}/single")
+    for week in [4, 1, 5, 3, 2]:
+        pipeline.refresh_week_range(spark, raw, None, single, [2030], (week, week))
+    assert _snapshot(spark, single) == _snapshot(spark, whole)
+
+
+def test_backfilled_week_refreshes_later_deviation(spark, scratch):
+    raw = raw_lines(spark)
+    wh = Warehouse(scratch)
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 1))
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (4, 4))
+
+    def arc4():
+        return wh.volatility.read(spark).where("week = 4 and team = 'ARC'").first().rolling_std_total_yards
+
+    assert arc4() == pytest.approx(10.6066, abs=1e-4)
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (2, 2))
+    assert arc4() == pytest.approx(15.0, abs=1e-9)
+
+
+def test_reloading_a_week_without_rows_empties_it(spark, scratch):
+    raw = raw_lines(spark)
+    wh = Warehouse(scratch)
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    pipeline.refresh_week_range(spark, raw.where("week <> 2"), None, wh, [2030], (2, 2))
+    weeks = sorted({r.week for r in wh.team_weeks.read(spark).collect()})
+    assert weeks == [1, 4, 5]
+
+
+def test_resume_after_stop_repairs_half_written_slices(spark, scratch):
+    raw = raw_lines(spark)
+    wh = Warehouse(scratch)
+    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    complete = _snapshot(spark, wh)
+    # A run that stopped after writing week 4's team-weeks: no insights, no deviation.
+    clear_partitions(spark, wh.insights, [(2030, 4)])
+    kept = wh.volatility.read(spark).where("week <> 4")
+    replace_seasons(spark, wh.volatility, kept, [2030])
+    assert pipeline.unfinished_slices(spark, wh) == [(2030, 4)]
+    repaired = pipeline.resume_after_stop(spark, raw, wh)
+    assert repaired == [(2030, 4)]
+    assert pipeline.unfinished_slices(spark, wh) == []
+    assert _snapshot(spark, wh) == complete
+
+
+def _requests(spark, rows):
+    base = dt.datetime(2031, 12, 1)
+    return spark.createDataFrame(
+        [(i + 1, season, week, weeks, base + dt.timedelta(hours=i), "analyst") for i, (season, week, weeks) in enumerate(rows)],
+        "request_id bigint, season int, week int, weeks string, requested_at timestamp, requested_by string",
+    )
+
+
+def test_request_validation_reasons(spark):
+    rows = [
+        (2030, 3, None),
+        (2030, None, " 4 - 9 "),
+        (2030, 3, "1-2"),
+        (2030, None, None),
+        (2030, None, "3"),
+        (2030, None, "a-b"),
+        (2030, None, "-2-4"),
+        (2030, None, "6-1"),
+        (2030, None, "0-3"),
+        (2030, 19, None),
+        (2030, 0, None),
+        (2030, None, "4--3"),
+        (2030, None, "18-18"),
+    ]
+    out = {r.request_id: (r.valid, r.weeks_list, r.reason) for r in validate_requests(_requests(spark, rows)).collect()}
+    assert out == {
+        1: (True, [3], None),
+        2: (True, [4, 5, 6, 7, 8, 9], None),
+        3: (False, None, "both_set"),
+        4: (False, None, "none_set"),
+        5: (False, None, "malformed"),
+        6: (False, None, "malformed"),
+        7: (False, None, "malformed"),
+        8: (False, None, "reversed"),
+        9: (False, None, "out_of_range"),
+        10: (False, None, "out_of_range"),
+        11: (False, None, "out_of_range"),
+        12: (False, None, "reversed"),
+        13: (True, [18], None),
+    }
+
+
+def test_load_requests_apply_once_and_resume(spark, scratch):
+    raw = raw_lines(spark)
+    wh = Warehouse(scratch)
+    pipeline.refresh_week_range(spark, raw.where("week = 1"), None, wh, [2030], (1, 5))
+    requests = _requests(spark, [(2030, None, "1-2"), (2030, 19, None), (2030, 4, None)])
+    log = {r.request_id: (r.outcome, r.reason) for r in pipeline.apply_load_requests(spark, requests, raw, wh).collect()}
+    assert log == {1: ("applied", None), 2: ("rejected", "out_of_range"), 3: ("applied", None)}
+    weeks = sorted({r.week for r in wh.team_weeks.read(spark).collect()})
+    assert weeks == [1, 2, 4]
+    # A second run finds every request logged and applies nothing.
+    assert pipeline.apply_load_requests(spark, requests, raw, wh).count() == 0
+    more = requests.unionByName(_requests(spark, [(2030, None, "5-5")]).selectExpr("4L as request_id", "season", "week", "weeks", "requested_at", "requested_by"))
+    log = pipeline.apply_load_requests(spark, more, raw, wh).collect()
+    assert [(r.request_id, r.outcome) for r in log] == [(4, "applied")]
+    assert sorted({r.week for r in wh.team_weeks.read(spark).collect()}) == [1, 2, 4, 5]
