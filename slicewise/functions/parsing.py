@@ -8,7 +8,9 @@ would accept) is unreadable.  Readable values are truncated toward zero;
 unreadable and NULL values become 0.
 
 All expressions are built-in Spark functions, so they stay inside
-whole-stage code generation.
+whole-stage code generation.  Conformance parses with casts (about twice as
+fast as a regular expression per value); the audit, whose job is to classify
+texts, uses the pattern.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from pyspark.sql import types as T
 
 # A decimal number, optionally signed, with optional fraction and exponent.
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
-# A plain integer: read directly as a long so that no precision is lost.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def number_text(text: Column) -> Column:
@@ -39,9 +39,14 @@ def whole_number(value: Column, data_type: T.DataType) -> Column:
     elif isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
         parsed = value.try_cast("bigint")
     else:
-        text = number_text(value.cast("string"))
-        parsed = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).otherwise(
-            text.try_cast("double").try_cast("bigint")
+        text = value.cast("string")
+        # Casts trim surrounding white space and reject NaN, infinity and type
+        # suffixes.  Whole numbers go straight to a long; other decimal forms
+        # (fractions, exponents) through an exact decimal, truncated toward zero.
+        # Non-ASCII text (such as non-Latin digits) is not a decimal number.
+        parsed = F.when(
+            F.length(text) == F.octet_length(text),
+            F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,18)").try_cast("bigint")),
         )
     return F.coalesce(parsed, F.lit(0).cast("bigint"))
 

@@ -172,7 +172,9 @@ def replace_partitions(
     empty; all other partitions stay as they are.
     """
     keys = sorted(set(tuple(k) for k in keys))
-    batch = batch.where(slice_filter(table.partition_by, keys))
+    # Rebalance by slice: each slice is written by few tasks (few files), and
+    # AQE splits a hot slice across tasks instead of sending it to one.
+    batch = batch.where(slice_filter(table.partition_by, keys)).hint("rebalance", *table.partition_by)
     if ensure_table(spark, table, batch, on_drift):
         rebuild(spark, table, batch)
         return

@@ -32,6 +32,9 @@ TEXT_CASES = [
     ("1d", 0, True, False),
     ("1e400", 0, False, False),
     ("9007199254740993", 9007199254740993, False, False),
+    ("12.99999999999", 12, False, True),
+    ("\u0661\u0662", 0, True, False),
+    ("\t7\t", 7, False, False),
     (None, 0, False, False),
 ]
 
