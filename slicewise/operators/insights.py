@@ -32,9 +32,8 @@ def _top1(df: DataFrame, ranking: str, columns: list[str], spec: SliceSpec) -> D
     return rank_slices(df, ranking, 1, columns, spec).drop("rank")
 
 
-def dependency_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
-    """Slices whose highest leader share is at least the dependency threshold."""
-    top = _top1(insights, "dependency", ["team", "opponent", "top_player_share", "top_player_name"], spec)
+def fire_dependency(top: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
+    """Dependency finding from each slice's highest-share row (``top``)."""
     return top.where(F.col("top_player_share") >= spec.dependency_share).withColumn(
         "finding",
         F.format_string(
@@ -47,13 +46,13 @@ def dependency_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataF
     )
 
 
-def _pass_finding(insights: DataFrame, rule: str, spec: SliceSpec) -> DataFrame:
-    ranking, fires = (
-        ("pass_heavy", F.col("pass_share") >= spec.pass_heavy_share)
+def fire_pass_share(top: DataFrame, rule: str, spec: SliceSpec = FOOTBALL) -> DataFrame:
+    """Pass-heavy or run-heavy finding from each slice's most extreme pass share."""
+    fires = (
+        F.col("pass_share") >= spec.pass_heavy_share
         if rule == "pass_heavy"
-        else ("run_heavy", F.col("pass_share") <= spec.run_heavy_share)
+        else F.col("pass_share") <= spec.run_heavy_share
     )
-    top = _top1(insights, ranking, ["team", "opponent", "pass_share"], spec)
     return top.where(fires).withColumn(
         "finding",
         F.format_string(
@@ -65,9 +64,27 @@ def _pass_finding(insights: DataFrame, rule: str, spec: SliceSpec) -> DataFrame:
     )
 
 
+def fire_consistent(top: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
+    """Consistency finding from each slice's lowest deviation; printed with one decimal."""
+    return top.where(F.col("rolling_std_total_yards") <= spec.consistent_deviation).withColumn(
+        "finding",
+        F.format_string(
+            FINDING_TEMPLATES["consistent"],
+            text_or_none(F.col("team")),
+            fixed_text(F.col("rolling_std_total_yards"), 1),
+        ),
+    )
+
+
+def dependency_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
+    """Slices whose highest leader share is at least the dependency threshold."""
+    top = _top1(insights, "dependency", ["team", "opponent", "top_player_share", "top_player_name"], spec)
+    return fire_dependency(top, spec)
+
+
 def pass_heavy_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     """Slices whose highest pass share is at least the pass-heavy threshold."""
-    return _pass_finding(insights, "pass_heavy", spec)
+    return fire_pass_share(_top1(insights, "pass_heavy", ["team", "opponent", "pass_share"], spec), "pass_heavy", spec)
 
 
 def run_heavy_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
@@ -75,22 +92,46 @@ def run_heavy_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFr
 
     The sentence prints the pass share, not a run share.
     """
-    return _pass_finding(insights, "run_heavy", spec)
+    return fire_pass_share(_top1(insights, "run_heavy", ["team", "opponent", "pass_share"], spec), "run_heavy", spec)
 
 
 def consistent_finding(volatility: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     """Slices whose lowest rolling deviation is at most the consistency threshold.
 
-    The deviation is compared as stored and printed with one decimal.
+    The deviation is compared as stored.
     """
-    top = _top1(volatility, "consistency", ["team", "rolling_std_total_yards"], spec)
-    return top.where(F.col("rolling_std_total_yards") <= spec.consistent_deviation).withColumn(
-        "finding",
-        F.format_string(
-            FINDING_TEMPLATES["consistent"],
-            text_or_none(F.col("team")),
-            fixed_text(F.col("rolling_std_total_yards"), 1),
-        ),
+    return fire_consistent(_top1(volatility, "consistency", ["team", "rolling_std_total_yards"], spec), spec)
+
+
+def findings_table(parts: list[tuple[str, DataFrame]], spec: SliceSpec = FOOTBALL) -> DataFrame | None:
+    """Fired findings of several rules as (season, week, priority, rule, team, finding)."""
+    if not parts:
+        return None
+    frames = [
+        found.select(
+            *spec.slice_keys,
+            F.lit(RULE_ORDER.index(rule) + 1).alias("priority"),
+            F.lit(rule).alias("rule"),
+            "team",
+            "finding",
+        )
+        for rule, found in parts
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def first_bullets(found: DataFrame | None, spec: SliceSpec = FOOTBALL, limit: int = MAX_BULLETS) -> DataFrame | None:
+    """The first ``limit`` fired findings of each slice, in rule order."""
+    if found is None:
+        return None
+    position = F.row_number().over(Window.partitionBy(*spec.slice_keys).orderBy("priority"))
+    return (
+        found.withColumn("position", position)
+        .where(F.col("position") <= limit)
+        .select(*spec.slice_keys, "position", "rule", "team", "finding")
     )
 
 
@@ -112,22 +153,7 @@ def all_findings(
         ]
     if volatility is not None:
         parts.append(("consistent", consistent_finding(volatility, spec)))
-    if not parts:
-        return None
-    frames = [
-        found.select(
-            *spec.slice_keys,
-            F.lit(RULE_ORDER.index(rule) + 1).alias("priority"),
-            F.lit(rule).alias("rule"),
-            "team",
-            "finding",
-        )
-        for rule, found in parts
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return findings_table(parts, spec)
 
 
 def insight_bullets(
@@ -140,12 +166,4 @@ def insight_bullets(
 
     With all four rules firing, the consistency finding is the one cut.
     """
-    found = all_findings(insights, volatility, spec)
-    if found is None:
-        return None
-    position = F.row_number().over(Window.partitionBy(*spec.slice_keys).orderBy("priority"))
-    return (
-        found.withColumn("position", position)
-        .where(F.col("position") <= limit)
-        .select(*spec.slice_keys, "position", "rule", "team", "finding")
-    )
+    return first_bullets(all_findings(insights, volatility, spec), spec, limit)

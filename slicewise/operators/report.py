@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.formatting import fixed_text, text_or_none
-from slicewise.operators.insights import insight_bullets
+from slicewise.operators.insights import (
+    consistent_finding,
+    findings_table,
+    fire_dependency,
+    fire_pass_share,
+    first_bullets,
+)
 from slicewise.operators.rankings import rank_slices
 from slicewise.spec import FOOTBALL, SliceSpec
 
@@ -81,7 +87,29 @@ def weekly_reports(
         ),
     ]
 
-    bullets = insight_bullets(insights, volatility, spec)
+    # Boards of the insights table; their first rows are also what the three
+    # insight rules test, so the rules reuse them instead of ranking again.
+    found = []
+    if insights is not None:
+        pass_heavy = rank_slices(insights, "pass_heavy", BOARD_SIZE, ["team", "opponent", "pass_share"], spec)
+        run_heavy = rank_slices(insights, "run_heavy", BOARD_SIZE, ["team", "opponent", "pass_share"], spec)
+        dependency = rank_slices(
+            insights,
+            "dependency",
+            BOARD_SIZE,
+            ["team", "opponent", "top_player_share", "top_player_name", "top_player_yards", "team_total_yards"],
+            spec,
+        )
+        first = F.col("rank") == 1
+        found += [
+            ("dependency", fire_dependency(dependency.where(first), spec)),
+            ("pass_heavy", fire_pass_share(pass_heavy.where(first), "pass_heavy", spec)),
+            ("run_heavy", fire_pass_share(run_heavy.where(first), "run_heavy", spec)),
+        ]
+    if volatility is not None:
+        found.append(("consistent", consistent_finding(volatility, spec)))
+
+    bullets = first_bullets(findings_table(found, spec), spec)
     if bullets is not None:
         parts.append(
             _fixed_lines(
@@ -117,16 +145,8 @@ def weekly_reports(
             )
         )
         share_line = _entry(fixed_text(F.col("pass_share"), 2))
-        for ranking, base in (("pass_heavy", 310), ("run_heavy", 330)):
-            board = rank_slices(insights, ranking, BOARD_SIZE, ["team", "opponent", "pass_share"], spec)
-            parts.append(_board_lines(board, keys, base, share_line))
-        dependency = rank_slices(
-            insights,
-            "dependency",
-            BOARD_SIZE,
-            ["team", "opponent", "top_player_share", "top_player_name", "top_player_yards", "team_total_yards"],
-            spec,
-        )
+        parts.append(_board_lines(pass_heavy, keys, 310, share_line))
+        parts.append(_board_lines(run_heavy, keys, 330, share_line))
         parts.append(
             _board_lines(
                 dependency,

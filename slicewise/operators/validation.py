@@ -106,3 +106,85 @@ def leader_frequency(lines: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
         .where(F.col("_lead") == 1)
     )
     return led.groupBy(spec.cycle, spec.member_id).agg(F.count(F.lit(1)).alias("weeks_led"))
+
+
+# Identity of one player's line in one game, as the feed delivers it.
+LINE_IDENTITY = ["season", "week", "game_id", "team", "opponent", "player_id"]
+
+
+def feed_corrections(lines: DataFrame) -> DataFrame:
+    """Line identities delivered in more than one version (late corrections).
+
+    ``lines`` are distinct conformed lines, so two versions differ in some value.
+    Reports how many versions arrived and the spread of the official total.
+    """
+    return (
+        lines.groupBy(*LINE_IDENTITY)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min("player_total_yards_official").alias("min_total_yards"),
+            F.max("player_total_yards_official").alias("max_total_yards"),
+        )
+        .where(F.col("versions") >= 2)
+    )
+
+
+def slice_drift(stored: DataFrame, rebuilt: DataFrame, slice_keys: list[str]) -> DataFrame:
+    """Per slice: stored rows, rebuilt rows and rows equal in every column.
+
+    ``status`` is 'same' when both sides hold exactly the same rows, 'differs'
+    when both have rows that are not all equal, and 'stored_only' or
+    'rebuilt_only' when one side has no rows for the slice.  Rows are matched
+    null-safely on every column; repeated rows are matched one to one.
+    """
+    columns = stored.columns
+    # Copies are matched by counting each distinct row per side (a partial
+    # aggregation, so a heavily repeated row never lands in one task).
+    left = stored.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).alias("s")
+    right = rebuilt.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).alias("r")
+    same = None
+    for c in columns:
+        cond = F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}"))
+        same = cond if same is None else same & cond
+    pairs = left.join(right, same, "inner").select(
+        *[F.col(f"s.{k}").alias(k) for k in slice_keys], F.least("s._n", "r._n").alias("_equal")
+    )
+    matched = pairs.groupBy(*slice_keys).agg(F.sum("_equal").cast("bigint").alias("equal_rows"))
+
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias(name))
+
+    out = (
+        count(stored, "stored_rows")
+        .join(count(rebuilt, "rebuilt_rows"), slice_keys, "full")
+        .join(matched, slice_keys, "left")
+        .na.fill(0, ["stored_rows", "rebuilt_rows", "equal_rows"])
+    )
+    status = (
+        F.when(F.col("rebuilt_rows") == 0, "stored_only")
+        .when(F.col("stored_rows") == 0, "rebuilt_only")
+        .when(
+            (F.col("equal_rows") == F.col("stored_rows")) & (F.col("equal_rows") == F.col("rebuilt_rows")), "same"
+        )
+        .otherwise("differs")
+    )
+    return out.withColumn("status", status)
+
+
+def slice_completeness(team_weeks: DataFrame, insights: DataFrame, volatility: DataFrame) -> DataFrame:
+    """Rows per slice in the three stored tables; complete when all three have rows."""
+    keys = ["season", "week"]
+
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    return (
+        count(team_weeks, "team_week_rows")
+        .join(count(insights, "insight_rows"), keys, "full")
+        .join(count(volatility, "volatility_rows"), keys, "full")
+        .na.fill(0, ["team_week_rows", "insight_rows", "volatility_rows"])
+        .withColumn(
+            "complete",
+            (F.col("team_week_rows") > 0) & (F.col("insight_rows") > 0) & (F.col("volatility_rows") > 0),
+        )
+    )

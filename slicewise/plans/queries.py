@@ -17,7 +17,7 @@ from slicewise.operators import insights as findings
 from slicewise.operators import rankings, requests, validation
 from slicewise.operators.conform import conform_player_lines
 from slicewise.operators.mart import unified_view
-from slicewise.operators.metrics import team_week_insights, team_week_metrics
+from slicewise.operators.metrics import leaders, team_week_insights, team_week_metrics
 from slicewise.operators.report import consistency_board
 from slicewise.operators.trends import rolling_deviation, week_over_week
 from slicewise.plans.tables import Inputs
@@ -284,3 +284,35 @@ def top_player_frequency(spark, folder):
 
 def validate_load_requests(spark, folder):
     return requests.validate_requests(Inputs(spark, folder).load_requests()).drop("requested_at")
+
+
+# --- feed and warehouse health ------------------------------------------------------
+
+
+def team_week_leaders(spark, folder):
+    """The leading line (highest passing + rushing yards) of every team-week."""
+    return leaders(conformed_lines(spark, folder))
+
+
+def feed_corrections(spark, folder):
+    """Player lines the feed delivered in more than one version."""
+    return validation.feed_corrections(conformed_lines(spark, folder))
+
+
+def stored_slice_drift(spark, folder):
+    """Stored team-weeks compared, slice by slice, with a rebuild from the current feed.
+
+    Covers weeks 1..18 of the seasons in the feed; other stored slices are not compared.
+    """
+    t = Inputs(spark, folder)
+    raw = t.raw_player_stats()
+    rebuilt = team_week_metrics(conform_player_lines(raw))
+    seasons = raw.select("season").where(F.col("season").isNotNull()).distinct()
+    stored = t.team_weeks().join(seasons, "season", "left_semi").where(F.col("week").between(1, 18))
+    return validation.slice_drift(stored, rebuilt, ["season", "week"])
+
+
+def slice_completeness(spark, folder):
+    """Rows per slice in the stored team-week, insights and volatility tables."""
+    t = Inputs(spark, folder)
+    return validation.slice_completeness(t.team_weeks(), t.insights(), t.volatility())

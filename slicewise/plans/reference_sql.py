@@ -459,3 +459,70 @@ WHERE EXISTS (SELECT 1 FROM requested q WHERE q.season = m.season AND q.week = m
 # The stream ingests every arrival; its final tables equal the batch loads.
 STREAMED_PLAYER_LINES = PLAYER_LINES_OF_ALL_SLICES
 STREAMED_TEAM_WEEKS = TEAM_WEEK_METRICS
+
+TEAM_WEEK_LEADERS = f"""
+WITH {_LINES}, {_LEADERS}
+SELECT season, week, team, player_id AS top_player_id, player_name AS top_player_name,
+       player_total_yards_official AS top_player_yards
+FROM leaders
+"""
+
+FEED_CORRECTIONS = f"""
+WITH {_LINES}
+SELECT season, week, game_id, team, opponent, player_id, COUNT(*) AS versions,
+       MIN(player_total_yards_official) AS min_total_yards, MAX(player_total_yards_official) AS max_total_yards
+FROM lines GROUP BY season, week, game_id, team, opponent, player_id
+HAVING COUNT(*) >= 2
+"""
+
+STORED_SLICE_DRIFT = f"""
+WITH {_LINES}, {_METRICS},
+stored AS (
+  SELECT * FROM stored_team_weeks
+  WHERE season IN (SELECT DISTINCT season FROM player_game_stats WHERE season IS NOT NULL)
+    AND week BETWEEN 1 AND 18
+),
+s AS (SELECT *, row_number() OVER (PARTITION BY COLUMNS(*)) AS copy FROM stored),
+r AS (SELECT *, row_number() OVER (PARTITION BY COLUMNS(*)) AS copy FROM metrics),
+matched AS (
+  SELECT s.season, s.week FROM s JOIN r
+    ON s.season IS NOT DISTINCT FROM r.season AND s.week IS NOT DISTINCT FROM r.week
+   AND s.team IS NOT DISTINCT FROM r.team AND s.opponent IS NOT DISTINCT FROM r.opponent
+   AND s.team_pass_yards IS NOT DISTINCT FROM r.team_pass_yards
+   AND s.team_rush_yards IS NOT DISTINCT FROM r.team_rush_yards
+   AND s.team_receiving_yards IS NOT DISTINCT FROM r.team_receiving_yards
+   AND s.team_pass_tds IS NOT DISTINCT FROM r.team_pass_tds
+   AND s.team_rush_tds IS NOT DISTINCT FROM r.team_rush_tds
+   AND s.team_receiving_tds IS NOT DISTINCT FROM r.team_receiving_tds
+   AND s.team_total_yards IS NOT DISTINCT FROM r.team_total_yards
+   AND s.copy = r.copy
+),
+counts AS (
+  SELECT COALESCE(a.season, b.season) AS season, COALESCE(a.week, b.week) AS week,
+         COALESCE(a.n, 0) AS stored_rows, COALESCE(b.n, 0) AS rebuilt_rows
+  FROM (SELECT season, week, COUNT(*) AS n FROM stored GROUP BY ALL) a
+  FULL JOIN (SELECT season, week, COUNT(*) AS n FROM metrics GROUP BY ALL) b
+    ON a.season = b.season AND a.week = b.week
+)
+SELECT c.season, c.week, c.stored_rows, c.rebuilt_rows, COALESCE(m.n, 0) AS equal_rows,
+       CASE WHEN c.rebuilt_rows = 0 THEN 'stored_only'
+            WHEN c.stored_rows = 0 THEN 'rebuilt_only'
+            WHEN COALESCE(m.n, 0) = c.stored_rows AND COALESCE(m.n, 0) = c.rebuilt_rows THEN 'same'
+            ELSE 'differs' END AS status
+FROM counts c LEFT JOIN (SELECT season, week, COUNT(*) AS n FROM matched GROUP BY ALL) m
+  ON m.season = c.season AND m.week = c.week
+"""
+
+SLICE_COMPLETENESS = """
+WITH t AS (SELECT season, week, COUNT(*) AS n FROM stored_team_weeks GROUP BY ALL),
+     i AS (SELECT season, week, COUNT(*) AS n FROM stored_insights GROUP BY ALL),
+     v AS (SELECT season, week, COUNT(*) AS n FROM stored_volatility GROUP BY ALL),
+     k AS (SELECT season, week FROM t UNION SELECT season, week FROM i UNION SELECT season, week FROM v)
+SELECT k.season, k.week, COALESCE(t.n, 0) AS team_week_rows, COALESCE(i.n, 0) AS insight_rows,
+       COALESCE(v.n, 0) AS volatility_rows,
+       COALESCE(t.n, 0) > 0 AND COALESCE(i.n, 0) > 0 AND COALESCE(v.n, 0) > 0 AS complete
+FROM k
+LEFT JOIN t ON t.season = k.season AND t.week = k.week
+LEFT JOIN i ON i.season = k.season AND i.week = k.week
+LEFT JOIN v ON v.season = k.season AND v.week = k.week
+"""

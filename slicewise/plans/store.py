@@ -128,16 +128,17 @@ def slice_filter(partition_by: Sequence[str], keys: Iterable[tuple]) -> Column:
 
 def ensure_table(
     spark: SparkSession, table: SliceTable, batch: DataFrame | None = None, on_drift: str = "error"
-) -> bool:
+) -> str:
     """Register the table, creating it from the batch's schema when missing.
 
-    Returns True when the stored table was discarded because of drift and must
-    be rewritten from the batch alone.
+    Returns ``'created'`` for a new table, ``'rebuild'`` when the stored table
+    was discarded because of drift and must be rewritten from the batch alone,
+    and ``'stored'`` otherwise.
     """
     stored = stored_columns(spark, table.path)
     if stored is None:
         _register(spark, table, batch.schema if batch is not None else table.schema)
-        return False
+        return "created"
     if batch is not None:
         stored_data = [c for c in stored if c not in table.partition_by]
         batch_data = [c for c in batch.columns if c not in table.partition_by]
@@ -146,9 +147,9 @@ def ensure_table(
                 raise SchemaDriftError(
                     f"{table.path}: stored columns {stored_data} differ from batch columns {batch_data}"
                 )
-            return True
+            return "rebuild"
     _register(spark, table, spark.read.parquet(table.path).schema)
-    return False
+    return "stored"
 
 
 def rebuild(spark: SparkSession, table: SliceTable, batch: DataFrame) -> None:
@@ -175,7 +176,8 @@ def replace_partitions(
     # Rebalance by slice: each slice is written by few tasks (few files), and
     # AQE splits a hot slice across tasks instead of sending it to one.
     batch = batch.where(slice_filter(table.partition_by, keys)).hint("rebalance", *table.partition_by)
-    if ensure_table(spark, table, batch, on_drift):
+    state = ensure_table(spark, table, batch, on_drift)
+    if state == "rebuild":
         rebuild(spark, table, batch)
         return
     target = spark.table(table.name).columns
@@ -183,14 +185,16 @@ def replace_partitions(
     if missing:
         raise SchemaDriftError(f"{table.path}: batch lacks stored columns {missing}")
     # Requested partitions that already hold rows (footers only, no data pages).
-    existing = {
-        tuple(r)
-        for r in table.read(spark)
-        .where(slice_filter(table.partition_by, keys))
-        .select(*table.partition_by)
-        .distinct()
-        .collect()
-    }
+    existing = set()
+    if state == "stored":
+        existing = {
+            tuple(r)
+            for r in table.read(spark)
+            .where(slice_filter(table.partition_by, keys))
+            .select(*table.partition_by)
+            .distinct()
+            .collect()
+        }
     filled: set[tuple] = set()
     if existing:
         # Which of them the batch refills: persisted so the batch is computed once.
