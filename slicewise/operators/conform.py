@@ -53,10 +53,10 @@ def _slice_filter(
     seasons: Iterable[int] | None,
     weeks: tuple[int, int] | None,
 ) -> DataFrame:
-    """Keep requested slices; a NULL period never matches."""
+    """Keep requested slices; a row without a cycle or period belongs to no slice."""
     first, last = weeks if weeks is not None else (spec.first_period, spec.last_period)
     check_week_range(first, last, spec)
-    cond = F.col(spec.period).between(first, last)
+    cond = F.col(spec.cycle).isNotNull() & F.col(spec.period).between(first, last)
     if seasons is not None:
         cond = cond & F.col(spec.cycle).isin([int(s) for s in seasons])
     return df.where(cond)

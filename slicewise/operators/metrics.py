@@ -34,10 +34,18 @@ def team_week_metrics(lines: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame
     week gets two rows.  Total = pass + rush yards.
     """
     keys = spec.matchup_keys
+    # Only the group filter sits below the aggregation, exactly as in ``leaders``,
+    # so both read the same de-duplicated lines and Spark reuses that shuffle.
+    # The NULL-counterpart group is dropped after aggregating, by a condition
+    # Catalyst cannot push below the de-duplication.
     return (
-        lines.where(F.col(spec.group).isNotNull() & F.col(spec.counterpart).isNotNull())
+        lines.where(F.col(spec.group).isNotNull())
         .groupBy(*keys)
-        .agg(*[F.sum(src).cast("bigint").alias(dst) for dst, src in TEAM_SUMS.items()])
+        .agg(
+            *[F.sum(src).cast("bigint").alias(dst) for dst, src in TEAM_SUMS.items()],
+            F.count(spec.counterpart).alias("_paired"),
+        )
+        .where(F.col("_paired") > 0)
         .withColumn("team_total_yards", F.col("team_pass_yards") + F.col("team_rush_yards"))
         .select(*TEAM_WEEKS.fieldNames())
     )

@@ -42,7 +42,7 @@ conformed AS (
          COALESCE(receptions, 0) AS receptions,
          {_yards('receiving_yards')} AS receiving_yards, COALESCE(receiving_tds, 0) AS receiving_tds
   FROM player_game_stats
-  WHERE week BETWEEN 1 AND 18
+  WHERE season IS NOT NULL AND week BETWEEN 1 AND 18
 ),
 lines AS (
   SELECT DISTINCT *, passing_yards + rushing_yards AS player_total_yards_official FROM conformed
@@ -394,7 +394,7 @@ FROM lines
 GAMES_OF_ALL_SLICES = """
 WITH g AS (
   SELECT season, week, game_id, gameday AS game_date, home_team, away_team, home_score, away_score
-  FROM game_schedule WHERE week BETWEEN 1 AND 18
+  FROM game_schedule WHERE season IS NOT NULL AND week BETWEEN 1 AND 18
 ),
 ids AS (SELECT season, week FROM g WHERE game_id IS NOT NULL GROUP BY season, week)
 SELECT DISTINCT g.season, g.week,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -76,3 +77,14 @@ def test_stored_slices_are_pruned_by_partition(spark, scratch):
     plan = plan_of(table.read(spark).where(slice_filter(["season", "week"], [(2029, 2)])))
     filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
     assert "season" in filters and "week" in filters
+
+
+def test_rollup_and_leader_share_one_deduplication(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(q.build_team_week_insights(spark, data_folder("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "ReusedExchange" in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
