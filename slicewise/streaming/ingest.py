@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,19 +39,23 @@ from slicewise.sources.schemas import RAW_PLAYER_STATS
 
 def merge_new_lines(spark: SparkSession, batch: DataFrame, wh: Warehouse, update_team_weeks: bool) -> list[tuple[int, int]]:
     """Store the batch's lines that are not stored yet; returns the touched slices."""
-    lines = conform_player_lines(batch)
-    touched = sorted(tuple(r) for r in lines.select("season", "week").distinct().collect())
-    if not touched:
-        return []
-    table = wh.player_lines
-    ensure_table(spark, table, lines)
-    columns = lines.columns
-    stored = table.read(spark).where(slice_filter(["season", "week"], touched))
-    stored = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in columns])
-    same = reduce(lambda a, b: a & b, [lines[c].eqNullSafe(stored[f"_stored_{c}"]) for c in columns])
-    fresh = lines.join(stored, same, "left_anti")
-    target = spark.table(table.name).columns
-    fresh.select(*target).write.insertInto(table.name)
+    # Used for the touched slices and for the merge: conform the batch once.
+    lines = conform_player_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(tuple(r) for r in lines.select("season", "week").distinct().collect())
+        if not touched:
+            return []
+        table = wh.player_lines
+        ensure_table(spark, table, lines)
+        columns = lines.columns
+        stored = table.read(spark).where(slice_filter(["season", "week"], touched))
+        stored = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in columns])
+        same = reduce(lambda a, b: a & b, [lines[c].eqNullSafe(stored[f"_stored_{c}"]) for c in columns])
+        fresh = lines.join(stored, same, "left_anti")
+        target = spark.table(table.name).columns
+        fresh.select(*target).write.insertInto(table.name)
+    finally:
+        lines.unpersist()
     if update_team_weeks:
         stored_lines = table.read(spark).where(slice_filter(["season", "week"], touched))
         replace_slices(spark, wh.team_weeks, team_week_metrics(stored_lines), touched)
