@@ -5,7 +5,7 @@ group-periods, enriched with mix, concentration, rolling-volatility and
 period-over-period metrics, stored as Parquet tables partitioned by slice,
 and served through a unified view, rankings, threshold findings and
 per-slice Markdown reports.  Every step is a DataFrame transformation; only
-the store, pipeline and streaming modules trigger Spark actions.
+the store, loads, jobs and streaming modules trigger Spark actions.
 """
 
 from slicewise.spec import FOOTBALL, SliceSpec

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.plans.pipeline import load_games, load_player_lines, publish_reports, slice_range
+from slicewise.plans.loads import load_games, load_player_lines, publish_reports, slice_range
 from slicewise.plans.tables import Inputs
 from slicewise.plans.warehouse import Warehouse
 from slicewise.plans.workspace import run_dir

@@ -21,7 +21,7 @@ table and restarts it from the batch alone.
 Requested slices come from the request.  Only when some of them already
 hold rows is the batch persisted and its slice keys taken, so the batch plan
 runs once either way.  Plain Parquet is not transactional across
-tables; a stopped run is repaired by rerunning it (see ``pipeline``).
+tables; a stopped run is repaired by rerunning it (see ``loads``).
 """
 
 from __future__ import annotations

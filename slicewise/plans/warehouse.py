@@ -1,4 +1,4 @@
-"""The set of stored tables one load pipeline maintains, under one root folder."""
+"""The set of stored tables one load job maintains, under one root folder."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from slicewise.functions.formatting import fixed_text, percent_text
 from slicewise.functions.parsing import is_fractional, is_unreadable, whole_number
 
+# Made-up feed texts, including deliberately malformed ones: text, value, unreadable, fractional.
 TEXT_CASES = [
     ("12.7", 12, False, True),
     ("-3.9", -3, False, True),

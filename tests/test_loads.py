@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from slicewise.operators.requests import validate_requests
-from slicewise.plans import pipeline
+from slicewise.plans import loads
 from slicewise.plans.store import clear_partitions, replace_seasons
 from slicewise.plans.warehouse import Warehouse
 from tests.example import raw_lines
@@ -34,7 +34,7 @@ def _snapshot(spark, wh):
 
 def test_range_load_writes_every_layer_and_reports(spark, scratch):
     wh = Warehouse(scratch)
-    reports = pipeline.refresh_week_range(spark, raw_lines(spark), _schedule(spark), wh, [2030], (1, 5))
+    reports = loads.refresh_week_range(spark, raw_lines(spark), _schedule(spark), wh, [2030], (1, 5))
     texts = {r.week: r.report for r in reports.collect()}
     assert sorted(texts) == [1, 2, 3, 4, 5]
     assert "had high dependency vs BAY (73% of offense via Ames)" in texts[1]
@@ -51,41 +51,41 @@ def test_range_load_writes_every_layer_and_reports(spark, scratch):
 def test_rerun_changes_nothing(spark, scratch):
     wh = Warehouse(scratch)
     raw = raw_lines(spark)
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
     before = _snapshot(spark, wh)
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
     assert _snapshot(spark, wh) == before
 
 
 def test_single_weeks_in_any_order_equal_one_range_load(spark, scratch):
     raw = raw_lines(spark)
     whole = Warehouse(f"{scratch}/whole")
-    pipeline.refresh_week_range(spark, raw, None, whole, [2030], (1, 5))
+    loads.refresh_week_range(spark, raw, None, whole, [2030], (1, 5))
     single = Warehouse(f"{scratch}/single")
     for week in [4, 1, 5, 3, 2]:
-        pipeline.refresh_week_range(spark, raw, None, single, [2030], (week, week))
+        loads.refresh_week_range(spark, raw, None, single, [2030], (week, week))
     assert _snapshot(spark, single) == _snapshot(spark, whole)
 
 
 def test_backfilled_week_refreshes_later_deviation(spark, scratch):
     raw = raw_lines(spark)
     wh = Warehouse(scratch)
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 1))
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (4, 4))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (1, 1))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (4, 4))
 
     def arc4():
         return wh.volatility.read(spark).where("week = 4 and team = 'ARC'").first().rolling_std_total_yards
 
     assert arc4() == pytest.approx(10.6066, abs=1e-4)
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (2, 2))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (2, 2))
     assert arc4() == pytest.approx(15.0, abs=1e-9)
 
 
 def test_reloading_a_week_without_rows_empties_it(spark, scratch):
     raw = raw_lines(spark)
     wh = Warehouse(scratch)
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
-    pipeline.refresh_week_range(spark, raw.where("week <> 2"), None, wh, [2030], (2, 2))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    loads.refresh_week_range(spark, raw.where("week <> 2"), None, wh, [2030], (2, 2))
     weeks = sorted({r.week for r in wh.team_weeks.read(spark).collect()})
     assert weeks == [1, 4, 5]
 
@@ -93,20 +93,21 @@ def test_reloading_a_week_without_rows_empties_it(spark, scratch):
 def test_resume_after_stop_repairs_half_written_slices(spark, scratch):
     raw = raw_lines(spark)
     wh = Warehouse(scratch)
-    pipeline.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
     complete = _snapshot(spark, wh)
     # A run that stopped after writing week 4's team-weeks: no insights, no deviation.
     clear_partitions(spark, wh.insights, [(2030, 4)])
     kept = wh.volatility.read(spark).where("week <> 4")
     replace_seasons(spark, wh.volatility, kept, [2030])
-    assert pipeline.unfinished_slices(spark, wh) == [(2030, 4)]
-    repaired = pipeline.resume_after_stop(spark, raw, wh)
+    assert loads.unfinished_slices(spark, wh) == [(2030, 4)]
+    repaired = loads.resume_after_stop(spark, raw, wh)
     assert repaired == [(2030, 4)]
-    assert pipeline.unfinished_slices(spark, wh) == []
+    assert loads.unfinished_slices(spark, wh) == []
     assert _snapshot(spark, wh) == complete
 
 
 def _requests(spark, rows):
+    # Made-up load requests: (season, week, weeks) in request order.
     base = dt.datetime(2031, 12, 1)
     return spark.createDataFrame(
         [(i + 1, season, week, weeks, base + dt.timedelta(hours=i), "analyst") for i, (season, week, weeks) in enumerate(rows)],
@@ -151,15 +152,15 @@ def test_request_validation_reasons(spark):
 def test_load_requests_apply_once_and_resume(spark, scratch):
     raw = raw_lines(spark)
     wh = Warehouse(scratch)
-    pipeline.refresh_week_range(spark, raw.where("week = 1"), None, wh, [2030], (1, 5))
+    loads.refresh_week_range(spark, raw.where("week = 1"), None, wh, [2030], (1, 5))
     requests = _requests(spark, [(2030, None, "1-2"), (2030, 19, None), (2030, 4, None)])
-    log = {r.request_id: (r.outcome, r.reason) for r in pipeline.apply_load_requests(spark, requests, raw, wh).collect()}
+    log = {r.request_id: (r.outcome, r.reason) for r in loads.apply_load_requests(spark, requests, raw, wh).collect()}
     assert log == {1: ("applied", None), 2: ("rejected", "out_of_range"), 3: ("applied", None)}
     weeks = sorted({r.week for r in wh.team_weeks.read(spark).collect()})
     assert weeks == [1, 2, 4]
     # A second run finds every request logged and applies nothing.
-    assert pipeline.apply_load_requests(spark, requests, raw, wh).count() == 0
+    assert loads.apply_load_requests(spark, requests, raw, wh).count() == 0
     more = requests.unionByName(_requests(spark, [(2030, None, "5-5")]).selectExpr("4L as request_id", "season", "week", "weeks", "requested_at", "requested_by"))
-    log = pipeline.apply_load_requests(spark, more, raw, wh).collect()
+    log = loads.apply_load_requests(spark, more, raw, wh).collect()
     assert [(r.request_id, r.outcome) for r in log] == [(4, "applied")]
     assert sorted({r.week for r in wh.team_weeks.read(spark).collect()}) == [1, 2, 4, 5]

@@ -22,6 +22,7 @@ COLS = (
 
 
 def _rows(spark, rows):
+    # Made-up team-week rows: (season, week, team, opponent, pass yards, rush yards).
     return spark.createDataFrame([(s, w, t, o, p, r, 0, 0, 0, 0, p + r) for s, w, t, o, p, r in rows], COLS)
 
 
