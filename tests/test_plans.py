@@ -88,3 +88,36 @@ def test_rollup_and_leader_share_one_deduplication(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert "ReusedExchange" in plan
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def _window_specs(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return re.findall(r"windowspecdefinition\(([^)]*)", out.getvalue())
+
+
+WINDOWED = [
+    q.top_offenses_week,
+    q.biggest_wow_change,
+    q.top_offenses_season_avg,
+    q.every_week_balance,
+    q.every_season_biggest_wow_change,
+    q.week_over_week_changes,
+    q.board_consistency,
+    q.insight_bullets,
+    q.insight_consistent,
+    q.build_team_week_insights,
+    q.refresh_season_volatility,
+    q.top_player_frequency,
+    q.team_week_leaders,
+]
+
+
+@pytest.mark.parametrize("query", WINDOWED, ids=lambda f: f.__name__)
+def test_every_window_is_partitioned(spark, query):
+    specs = _window_specs(query(spark, data_folder("sf0.001")))
+    assert specs
+    for spec in specs:
+        first = spec.split(",")[0]
+        assert not re.search(r"\b(ASC|DESC)\b", first), spec
