@@ -72,3 +72,13 @@ def register_view(spark: SparkSession, view: DataFrame, name: str = "mart_team_w
     """Expose the view to ad-hoc SQL (``spark.sql('select ... from mart_team_week')``)."""
     view.createOrReplaceTempView(name)
     return name
+
+
+def query_view(spark: SparkSession, view: DataFrame, sql_text: str, name: str = "mart_team_week", **params) -> DataFrame:
+    """Run ad-hoc SQL over the view with bound named parameters.
+
+    ``query_view(spark, v, "select team from mart_team_week where season = :season", season=2029)``;
+    parameters are bound by Spark, never pasted into the text.
+    """
+    register_view(spark, view, name)
+    return spark.sql(sql_text, args=params)

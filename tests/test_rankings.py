@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from slicewise.operators import rankings
-from slicewise.operators.mart import unified_view
+from slicewise.operators.mart import query_view, unified_view
 from slicewise.plans import queries as q
 from slicewise.plans.tables import Inputs
 from tests.conftest import data_folder
@@ -44,3 +44,16 @@ def test_view_fan_out_counts_every_combination(spark):
     )
     vol = spark.createDataFrame([(2030, 1, "A", None), (2030, 1, "A", 2.0)], f"{keys}, rolling_std_total_yards double")
     assert unified_view(tw, ins, vol).count() == 8
+
+
+def test_ad_hoc_sql_with_bound_parameters_matches_the_operator(spark):
+    view = q.view(spark, data_folder("sf0.01"))
+    sql = """
+        select row_number() over (order by team_total_yards desc, team, opponent nulls last) as rank,
+               team, opponent, team_total_yards
+        from mart_team_week where season = :season and week = :week
+        order by rank limit :k
+    """
+    got = query_view(spark, view, sql, season=2029, week=4, k=10)
+    expected = rankings.rank_one_slice(view, "top_offenses", 2029, 4, 10, ["team", "opponent", "team_total_yards"])
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
