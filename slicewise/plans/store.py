@@ -74,26 +74,41 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df.select(*schema.fieldNames())
 
 
-def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names of the data stored at ``path`` (partition columns last), or None."""
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """Schema of the data stored at ``path`` (partition columns last), or None."""
     try:
-        return spark.read.parquet(path).columns
+        return spark.read.parquet(path).schema
     except AnalysisException:
         return None
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names of the data stored at ``path`` (partition columns last), or None."""
+    schema = stored_schema(spark, path)
+    return None if schema is None else schema.fieldNames()
+
+
 def _ddl(schema: T.StructType, partition_by: Sequence[str]) -> str:
     data = [f for f in schema.fields if f.name not in partition_by]
     parts = [schema[p] for p in partition_by]
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data, *parts])
 
 
-def _register(spark: SparkSession, table: SliceTable, schema: T.StructType) -> None:
+def _register(spark: SparkSession, table: SliceTable, schema: T.StructType, has_data: bool) -> None:
+    """Register the location in the session catalog once per session.
+
+    Over existing data the partitions are recovered, so a catalog that tracks
+    partitions (such as a Hive metastore) sees every stored slice.
+    """
+    if spark.catalog.tableExists(table.name):
+        return
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table.name} ({_ddl(schema, table.partition_by)}) "
         f"USING parquet PARTITIONED BY ({', '.join(table.partition_by)}) "
         f"LOCATION '{table.path}'"
     )
+    if has_data:
+        spark.catalog.recoverPartitions(table.name)
 
 
 @contextlib.contextmanager
@@ -135,12 +150,12 @@ def ensure_table(
     was discarded because of drift and must be rewritten from the batch alone,
     and ``'stored'`` otherwise.
     """
-    stored = stored_columns(spark, table.path)
-    if stored is None:
-        _register(spark, table, batch.schema if batch is not None else table.schema)
+    schema = stored_schema(spark, table.path)
+    if schema is None:
+        _register(spark, table, batch.schema if batch is not None else table.schema, has_data=False)
         return "created"
     if batch is not None:
-        stored_data = [c for c in stored if c not in table.partition_by]
+        stored_data = [c for c in schema.fieldNames() if c not in table.partition_by]
         batch_data = [c for c in batch.columns if c not in table.partition_by]
         if stored_data != batch_data:
             if on_drift != "rebuild":
@@ -148,7 +163,7 @@ def ensure_table(
                     f"{table.path}: stored columns {stored_data} differ from batch columns {batch_data}"
                 )
             return "rebuild"
-    _register(spark, table, spark.read.parquet(table.path).schema)
+    _register(spark, table, schema, has_data=True)
     return "stored"
 
 
@@ -156,7 +171,7 @@ def rebuild(spark: SparkSession, table: SliceTable, batch: DataFrame) -> None:
     """Discard everything stored and restart the table from ``batch`` alone."""
     spark.sql(f"DROP TABLE IF EXISTS {table.name}")
     batch.write.mode("overwrite").partitionBy(*table.partition_by).parquet(table.path)
-    _register(spark, table, spark.read.parquet(table.path).schema)
+    _register(spark, table, spark.read.parquet(table.path).schema, has_data=True)
 
 
 def replace_partitions(
