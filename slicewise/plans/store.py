@@ -199,17 +199,8 @@ def replace_partitions(
     missing = [c for c in target if c not in batch.columns]
     if missing:
         raise SchemaDriftError(f"{table.path}: batch lacks stored columns {missing}")
-    # Requested partitions that already hold rows (footers only, no data pages).
-    existing = set()
-    if state == "stored":
-        existing = {
-            tuple(r)
-            for r in table.read(spark)
-            .where(slice_filter(table.partition_by, keys))
-            .select(*table.partition_by)
-            .distinct()
-            .collect()
-        }
+    # Requested partitions that already hold rows, from catalog metadata (no job).
+    existing = stored_partitions(spark, table) & set(keys) if state == "stored" else set()
     filled: set[tuple] = set()
     if existing:
         # Which of them the batch refills: persisted so the batch is computed once.
@@ -226,8 +217,23 @@ def replace_partitions(
         clear_partitions(spark, table, stale)
 
 
+def stored_partitions(spark: SparkSession, table: SliceTable) -> set[tuple]:
+    """Partition value tuples the session catalog lists for a registered table."""
+    found = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table.name}").collect():
+        values = dict(part.split("=", 1) for part in row[0].split("/"))
+        if all(values.get(p, "").lstrip("-").isdigit() for p in table.partition_by):
+            found.add(tuple(int(values[p]) for p in table.partition_by))
+    return found
+
+
 def clear_partitions(spark: SparkSession, table: SliceTable, keys: Iterable[tuple]) -> None:
-    """Empty the given partitions with a static partition overwrite."""
+    """Empty the given partitions with a static partition overwrite.
+
+    The emptied partitions are then dropped from the catalog (the table is
+    external, so dropping touches metadata only), keeping the catalog's
+    partition list equal to the partitions that hold rows.
+    """
     schema = spark.table(table.name).schema
     data = T.StructType([f for f in schema.fields if f.name not in table.partition_by])
     view = f"{table.name}_nothing"
@@ -236,6 +242,7 @@ def clear_partitions(spark: SparkSession, table: SliceTable, keys: Iterable[tupl
     for key in keys:
         spec = ", ".join(f"{p}={int(v)}" for p, v in zip(table.partition_by, key))
         spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({spec}) SELECT {columns} FROM {view}")
+        spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.dropTempView(view)
 
 
