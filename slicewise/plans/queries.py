@@ -30,6 +30,7 @@ Weeks = tuple[int, int] | None
 
 
 def view(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified view over the stored tables landed in ``folder``."""
     t = Inputs(spark, folder)
     return unified_view(t.team_weeks(), t.insights(), t.volatility())
 
@@ -37,6 +38,7 @@ def view(spark: SparkSession, folder: str) -> DataFrame:
 def conformed_lines(
     spark: SparkSession, folder: str, seasons: Iterable[int] | None = None, weeks: Weeks = None
 ) -> DataFrame:
+    """Distinct conformed player lines of the requested slices of the raw feed."""
     return conform_player_lines(Inputs(spark, folder).raw_player_stats(), seasons, weeks)
 
 
@@ -135,18 +137,22 @@ def _every_slice(spark, folder, ranking, k, columns):
 
 
 def every_week_top_offenses(spark, folder, k=10):
+    """Ten highest team totals of every slice of the view."""
     return _every_slice(spark, folder, "top_offenses", k, ["team", "opponent", "team_total_yards"])
 
 
 def every_week_consistency(spark, folder, k=10):
+    """Ten lowest non-NULL rolling deviations of every slice."""
     return _every_slice(spark, folder, "consistency", k, ["team", "rolling_std_total_yards"])
 
 
 def every_week_volatility(spark, folder, k=10):
+    """Ten highest non-NULL rolling deviations of every slice."""
     return _every_slice(spark, folder, "volatility", k, ["team", "rolling_std_total_yards"])
 
 
 def every_week_dependency(spark, folder, k=10):
+    """Ten highest leader shares of every slice; no threshold."""
     return _every_slice(
         spark,
         folder,
@@ -157,18 +163,22 @@ def every_week_dependency(spark, folder, k=10):
 
 
 def every_week_balance(spark, folder, k=10):
+    """Ten pass shares nearest one half in every slice."""
     return _every_slice(spark, folder, "balance", k, ["team", "opponent", "pass_share"])
 
 
 def every_week_one_dimensional(spark, folder, k=10):
+    """Ten pass shares farthest from one half in every slice."""
     return _every_slice(spark, folder, "one_dimensional", k, ["team", "opponent", "pass_share"])
 
 
 def every_season_top_offenses_avg(spark, folder, k=10):
+    """Ten teams with the highest average total in every season."""
     return rankings.rank_season_averages(view(spark, folder), k)
 
 
 def every_season_biggest_wow_change(spark, folder, k=20):
+    """Twenty largest changes from a team's previous view row in every season."""
     return rankings.rank_changes(view(spark, folder), k)
 
 
@@ -188,20 +198,24 @@ def week_over_week_changes(spark, folder):
 
 
 def board_top_offenses(spark, folder, k=5):
+    """Report board: five highest totals per slice, from the stored team-weeks."""
     return rankings.rank_slices(
         Inputs(spark, folder).team_weeks(), "top_offenses", k, ["team", "opponent", "team_total_yards"]
     )
 
 
 def board_pass_heavy(spark, folder, k=5):
+    """Report board: five highest non-NULL pass shares per slice."""
     return rankings.rank_slices(Inputs(spark, folder).insights(), "pass_heavy", k, ["team", "opponent", "pass_share"])
 
 
 def board_run_heavy(spark, folder, k=5):
+    """Report board: five lowest non-NULL pass shares per slice."""
     return rankings.rank_slices(Inputs(spark, folder).insights(), "run_heavy", k, ["team", "opponent", "pass_share"])
 
 
 def board_dependency(spark, folder, k=5):
+    """Report board: five highest leader shares per slice, with leader and team yards."""
     return rankings.rank_slices(
         Inputs(spark, folder).insights(),
         "dependency",
@@ -211,35 +225,41 @@ def board_dependency(spark, folder, k=5):
 
 
 def board_consistency(spark, folder, k=5):
+    """Report board: five lowest deviations per slice, opponent recovered from team-weeks."""
     t = Inputs(spark, folder)
     return consistency_board(t.volatility(), t.team_weeks(), k)
 
 
 def insight_dependency(spark, folder):
+    """Per slice, the most leader-dependent team-week when its share is at least 0.45."""
     return findings.dependency_finding(Inputs(spark, folder).insights()).select(
         "season", "week", "team", "opponent", "top_player_share", "top_player_name", "finding"
     )
 
 
 def insight_pass_heavy(spark, folder):
+    """Per slice, the most pass-heavy team-week when its pass share is at least 0.75."""
     return findings.pass_heavy_finding(Inputs(spark, folder).insights()).select(
         "season", "week", "team", "opponent", "pass_share", "finding"
     )
 
 
 def insight_run_heavy(spark, folder):
+    """Per slice, the most run-heavy team-week when its pass share is at most 0.45."""
     return findings.run_heavy_finding(Inputs(spark, folder).insights()).select(
         "season", "week", "team", "opponent", "pass_share", "finding"
     )
 
 
 def insight_consistent(spark, folder):
+    """Per slice, the most consistent team when its deviation is at most 15."""
     return findings.consistent_finding(Inputs(spark, folder).volatility()).select(
         "season", "week", "team", "rolling_std_total_yards", "finding"
     )
 
 
 def insight_bullets(spark, folder):
+    """Per slice, the first three fired findings in rule order."""
     t = Inputs(spark, folder)
     return findings.insight_bullets(t.insights(), t.volatility()).drop("finding")
 
@@ -263,26 +283,32 @@ def refresh_season_volatility(spark, folder, seasons=None):
 
 
 def measure_parse_audit(spark, folder):
+    """Per slice and yard column: NULL, unreadable and fractional raw texts."""
     return validation.measure_parse_audit(Inputs(spark, folder).raw_player_stats())
 
 
 def unmatched_stat_lines(spark, folder):
+    """Conformed lines the rollup drops for a NULL team or opponent."""
     return validation.unmatched_lines(conformed_lines(spark, folder))
 
 
 def team_weeks_with_many_opponents(spark, folder):
+    """Team-weeks whose lines name two or more opponents."""
     return validation.multi_opponent_team_weeks(conformed_lines(spark, folder))
 
 
 def player_season_totals(spark, folder):
+    """Season totals per player id, unattributed team lines included."""
     return validation.member_season_totals(conformed_lines(spark, folder))
 
 
 def top_player_frequency(spark, folder):
+    """How many team-weeks each player led, per season."""
     return validation.leader_frequency(conformed_lines(spark, folder))
 
 
 def validate_load_requests(spark, folder):
+    """Every load request checked and expanded into weeks, or rejected with a reason."""
     return requests.validate_requests(Inputs(spark, folder).load_requests()).drop("requested_at")
 
 
