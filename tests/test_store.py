@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from slicewise.plans.store import (
@@ -88,3 +90,27 @@ def test_seasons_replace_and_clear(spark, scratch):
     assert sorted(tuple(r) for r in vol.read(spark).collect()) == [(2029, 1, "A", 3.0), (2030, 1, "A", 2.0)]
     clear_partitions(spark, vol, [(2030,)])
     assert [r.season for r in vol.read(spark).collect()] == [2029]
+
+
+def test_random_reloads_match_a_python_model(spark, table):
+    # Made-up reload sequence: each step replaces some requested slices with fresh rows,
+    # sometimes with no rows for a requested slice, sometimes repeating an earlier step.
+    rng = random.Random(3)
+    model: dict[tuple, list] = {}
+    steps = []
+    for _ in range(6):
+        requested = sorted({(2030, rng.randint(1, 5)) for _ in range(rng.randint(1, 3))})
+        rows = [
+            (s, w, rng.choice("ABC"), rng.choice("XYZ"), rng.randint(0, 50), rng.randint(-5, 50))
+            for s, w in requested
+            if rng.random() < 0.8
+            for _ in range(rng.randint(1, 3))
+        ]
+        steps.append((requested, rows))
+    steps.append(steps[2])
+    for requested, rows in steps:
+        replace_slices(spark, table, _rows(spark, rows), requested)
+        for key in requested:
+            model[key] = sorted((s, w, t, p + r) for s, w, t, _o, p, r in rows if (s, w) == key)
+        expected = sorted(row for rows_of_slice in model.values() for row in rows_of_slice)
+        assert _content(spark, table) == expected
