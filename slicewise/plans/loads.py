@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.operators.conform import check_week_range, conform_player_lines, conform_schedule
+from slicewise.operators.mart import unified_view
 from slicewise.operators.metrics import leaders, team_week_metrics, with_shares
 from slicewise.operators.report import weekly_reports
 from slicewise.operators.requests import validate_requests
@@ -258,3 +259,12 @@ def resume_after_stop(
         refresh_volatility(spark, wh, {s for s, _ in broken})
         write_reports(spark, wh, broken)
     return broken
+
+
+def warehouse_view(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The unified team-week view over the tables a warehouse holds.
+
+    Every analysis in ``operators.rankings`` and ``operators.insights`` accepts
+    it, as it accepts the view over landed tables.
+    """
+    return unified_view(wh.team_weeks.read(spark), wh.insights.read(spark), wh.volatility.read(spark))

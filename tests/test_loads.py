@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from slicewise.operators.rankings import rank_one_slice
 from slicewise.operators.requests import validate_requests
 from slicewise.plans import loads
 from slicewise.plans.store import clear_partitions, replace_seasons
@@ -48,6 +49,15 @@ def test_range_load_writes_every_layer_and_reports(spark, scratch):
     assert quarantined == ["Avis", "Nix"]
 
 
+def test_warehouse_view_ranks_like_the_stored_tables(spark, scratch):
+    wh = Warehouse(scratch)
+    loads.refresh_week_range(spark, raw_lines(spark), None, wh, [2030], (1, 5))
+    view = loads.warehouse_view(spark, wh)
+    assert view.count() == 7
+    top = rank_one_slice(view, "top_offenses", 2030, 4, 10, ["team", "team_total_yards"]).orderBy("rank")
+    assert [(r.team, r.team_total_yards) for r in top.collect()] == [("ARC", 315), ("BAY", 200)]
+
+
 def test_rerun_changes_nothing(spark, scratch):
     wh = Warehouse(scratch)
     raw = raw_lines(spark)
