@@ -188,3 +188,33 @@ def slice_completeness(team_weeks: DataFrame, insights: DataFrame, volatility: D
             (F.col("team_week_rows") > 0) & (F.col("insight_rows") > 0) & (F.col("volatility_rows") > 0),
         )
     )
+
+
+def schedule_corrections(schedule: DataFrame) -> DataFrame:
+    """Games delivered with more than one final score, and the latest score delivered.
+
+    Only rows with a game id and a score take part.  The latest score is the one
+    with the greatest ``loaded_at`` (then the greater scores, so ties resolve the
+    same way every run); it is a partial aggregation, so a game delivered many
+    times never gathers its rows in one task.
+    """
+    scored = schedule.where(
+        F.col("game_id").isNotNull() & (F.col("home_score").isNotNull() | F.col("away_score").isNotNull())
+    )
+    latest = F.max(F.struct("loaded_at", "home_score", "away_score"))
+    return (
+        scored.groupBy("season", "week", "game_id")
+        .agg(
+            F.count_distinct(F.struct("home_score", "away_score")).alias("score_versions"),
+            latest.alias("_latest"),
+        )
+        .where(F.col("score_versions") >= 2)
+        .select(
+            "season",
+            "week",
+            "game_id",
+            "score_versions",
+            F.col("_latest.home_score").alias("latest_home_score"),
+            F.col("_latest.away_score").alias("latest_away_score"),
+        )
+    )

@@ -342,3 +342,8 @@ def slice_completeness(spark, folder):
     """Rows per slice in the stored team-week, insights and volatility tables."""
     t = Inputs(spark, folder)
     return validation.slice_completeness(t.team_weeks(), t.insights(), t.volatility())
+
+
+def schedule_corrections(spark, folder):
+    """Games the schedule feed delivered with more than one final score, with the latest one."""
+    return validation.schedule_corrections(Inputs(spark, folder).raw_schedule())

@@ -526,3 +526,21 @@ LEFT JOIN t ON t.season = k.season AND t.week = k.week
 LEFT JOIN i ON i.season = k.season AND i.week = k.week
 LEFT JOIN v ON v.season = k.season AND v.week = k.week
 """
+
+SCHEDULE_CORRECTIONS = """
+WITH scored AS (
+  SELECT * FROM game_schedule
+  WHERE game_id IS NOT NULL AND (home_score IS NOT NULL OR away_score IS NOT NULL)
+),
+latest AS (
+  SELECT season, week, game_id, home_score, away_score, loaded_at,
+         row_number() OVER (PARTITION BY season, week, game_id
+                            ORDER BY loaded_at DESC, home_score DESC NULLS LAST, away_score DESC NULLS LAST) AS rn
+  FROM scored
+)
+SELECT s.season, s.week, s.game_id, COUNT(DISTINCT (s.home_score, s.away_score)) AS score_versions,
+       l.home_score AS latest_home_score, l.away_score AS latest_away_score
+FROM scored s JOIN latest l ON l.season = s.season AND l.week = s.week AND l.game_id = s.game_id AND l.rn = 1
+GROUP BY s.season, s.week, s.game_id, l.home_score, l.away_score, l.loaded_at
+HAVING COUNT(DISTINCT (s.home_score, s.away_score)) >= 2
+"""
