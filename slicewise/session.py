@@ -27,9 +27,14 @@ CLUSTER_SETTINGS = {
 }
 
 
+def settings(overrides: dict[str, str] | None = None) -> dict[str, str]:
+    """``CLUSTER_SETTINGS`` with ``overrides`` applied."""
+    return {**CLUSTER_SETTINGS, **(overrides or {})}
+
+
 def builder(app_name: str = "slicewise", overrides: dict[str, str] | None = None) -> SparkSession.Builder:
     """A session builder with ``CLUSTER_SETTINGS`` plus ``overrides``."""
     b = SparkSession.builder.appName(app_name)
-    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+    for key, value in settings(overrides).items():
         b = b.config(key, value)
     return b
