@@ -150,10 +150,17 @@ def ensure_table(
     was discarded because of drift and must be rewritten from the batch alone,
     and ``'stored'`` otherwise.
     """
-    schema = stored_schema(spark, table.path)
-    if schema is None:
-        _register(spark, table, batch.schema if batch is not None else table.schema, has_data=False)
-        return "created"
+    if spark.catalog.tableExists(table.name):
+        # Registered earlier in this session: every write since went through
+        # this module, so the catalog schema is current and no listing is needed.
+        schema = spark.table(table.name).schema
+        registered = True
+    else:
+        schema = stored_schema(spark, table.path)
+        registered = False
+        if schema is None:
+            _register(spark, table, batch.schema if batch is not None else table.schema, has_data=False)
+            return "created"
     if batch is not None:
         stored_data = [c for c in schema.fieldNames() if c not in table.partition_by]
         batch_data = [c for c in batch.columns if c not in table.partition_by]
@@ -163,7 +170,8 @@ def ensure_table(
                     f"{table.path}: stored columns {stored_data} differ from batch columns {batch_data}"
                 )
             return "rebuild"
-    _register(spark, table, schema, has_data=True)
+    if not registered:
+        _register(spark, table, schema, has_data=True)
     return "stored"
 
 
