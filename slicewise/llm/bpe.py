@@ -17,6 +17,7 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -28,6 +29,9 @@ WHITE_SPACE = (
     "    　"
 )
 
+#: What follows a space that is not the start of a word, number or symbol run.
+SPACE_OR_END = {"", *WHITE_SPACE}
+
 #: The pieces of a text that are encoded on their own: contractions, words, numbers, symbols, white
 #: space.  A word, number or symbol run takes one space before it along.
 SPLIT_PATTERN = (
@@ -57,14 +61,16 @@ class BytePairEncoder:
         self.token_bytes = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.token_bytes[rank] = token
-        self._longest: dict[bytes, int] = {}  # length of the longest token by its first three bytes
-        for token in ranks:
-            self._longest[token[:3]] = max(len(token), self._longest.get(token[:3], 3))
+        # Finds the longest token at each position; bytes are passed as the characters 0 to 255.
+        self._leaves = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self._leaves.add_word(token.decode("latin-1"), rank)
+        self._leaves.make_automaton()
         self._pieces = regex.compile(SPLIT_PATTERN).findall
         self._opening_space = regex.compile(f" (?=[^{WHITE_SPACE}])")
         self._words: dict[str, tuple[int, ...]] = {}
         self._known: dict[str, tuple[int, ...]] = {}
-        self._windows: dict[tuple[int, int], tuple[int, ...]] = {}
+        self._pairs: dict[tuple[int, int], list[int]] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Merge the adjacent pair of lowest rank, leftmost first, until no pair is a token."""
@@ -109,31 +115,30 @@ class BytePairEncoder:
             start = end[start]
         return ids
 
-    def window(self, left: int, right: int) -> tuple[int, ...]:
+    def pair(self, left: int, right: int) -> list[int]:
         """The encoding of two tokens' joined bytes."""
-        known = self._windows.get((left, right))
+        known = self._pairs.get((left, right))
         if known is None:
-            if len(self._windows) >= CACHE_ENTRIES:
-                self._windows.clear()
-            known = tuple(self.merge(self.token_bytes[left] + self.token_bytes[right]))
-            self._windows[left, right] = known
+            if len(self._pairs) >= CACHE_ENTRIES:
+                self._pairs.clear()
+            known = self._pairs[left, right] = self.merge(self.token_bytes[left] + self.token_bytes[right])
         return known
 
     def stable(self, left: int, right: int) -> bool:
         """Whether two tokens are the encoding of their own bytes."""
-        return self.window(left, right) == (left, right)
+        return self.pair(left, right) == [left, right]
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of the joined bytes of two encodings, neither empty."""
-        window = self.window(left[-1], right[0])
-        if window == (left[-1], right[0]):
+        window = self.pair(left[-1], right[0])
+        if window == [left[-1], right[0]]:
             return left + right
         before = after = 1
         while True:
             left_holds = before >= len(left) or self.stable(left[-before - 1], window[0])
             right_holds = after >= len(right) or self.stable(window[-1], right[after])
             if left_holds and right_holds:
-                return [*left[:-before], *window, *right[after:]]
+                return left[:-before] + window + right[after:]
             before *= 1 if left_holds else 2
             after *= 1 if right_holds else 2
             window = self.merge(self.decode(left[-before:] + right[:after]))
@@ -149,14 +154,10 @@ class BytePairEncoder:
             while 2 * half < len(data):
                 half *= 2
             return self.join(self.encode_piece(data[:half]), self.encode_piece(data[half:]))
-        ids: list[int] = []
-        get, start, size = self.ranks.get, 0, len(data)
-        while start < size:
-            stop = min(size, start + self._longest.get(data[start : start + 3], 3))
-            while (token := get(data[start:stop])) is None:
-                stop -= 1
-            ids = self.join(ids, [token]) if ids else [token]
-            start = stop
+        leaves = [token for _, token in self._leaves.iter_long(data.decode("latin-1"))]
+        ids = leaves[:1]
+        for token in leaves[1:]:
+            ids = self.join(ids, [token])
         return ids
 
     def encode(self, text: str) -> list[int]:
@@ -167,10 +168,13 @@ class BytePairEncoder:
         """
         first, *parts = text.split(" ")
         found = list(map(self._words.get, parts))
-        if None in found:
-            if any(not part or part[0] in WHITE_SPACE for part in parts):
-                first, *parts = self._opening_space.split(text)
-            found = [self._words.get(part) or self._encode_part(part) for part in parts]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if any(parts[i][:1] in SPACE_OR_END for i in missing):  # the space before these opens no piece
+            first, *parts = self._opening_space.split(text)
+            found = [None] * len(parts)
+            missing = range(len(parts))
+        for i in missing:
+            found[i] = self._words.get(parts[i]) or self._encode_part(parts[i])
         return [*self._encode_pieces(first), *chain.from_iterable(found)]
 
     def _encode_pieces(self, text: str) -> tuple[int, ...]:
@@ -187,7 +191,10 @@ class BytePairEncoder:
         return tuple(ids)
 
     def _encode_part(self, part: str) -> tuple[int, ...]:
-        ids = self._encode_pieces(" " + part)
+        if part.isalpha():  # one piece
+            ids = tuple(self.encode_piece((" " + part).encode()))
+        else:
+            ids = self._encode_pieces(" " + part)
         if len(part) <= LEAF_BYTES:
             if len(self._words) >= CACHE_ENTRIES:
                 self._words.clear()
@@ -227,7 +234,9 @@ class Tokenizer:
         @arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
             encoder = _encoder(lines.value)
-            return pa.array((encoder.decode(row.as_py() or []) for row in ids), pa.binary())
+            flat, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
+            rows = (flat[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
+            return pa.array(map(encoder.decode, rows), pa.binary())
 
         self._encode, self._decode = encode, decode
 

@@ -7,12 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicewise.llm import personal_data, secret_scan
 from slicewise.llm.bpe import Tokenizer
+from slicewise.llm.licenses import find_licenses
+from slicewise.llm.personal_data import find_personal_data
+from slicewise.llm.secret_scan import BlobLedger, scan_versions
+from slicewise.llm.spans import count_kind, of_kinds, span_text
+from slicewise.llm.workspace import new_folder, ship_package
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -26,3 +33,33 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan every document for secrets through a new blob ledger; counts and spans per document."""
+    ledger = BlobLedger(spark, new_folder(spark, "secrets"))
+    found = scan_versions(_table(spark, folder, "documents").select("doc_id", "text"), ledger)
+    return _span_summary(found.select("doc_id", "spans"), secret_scan.KINDS[:3])
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document; counts and spans per document."""
+    found = _table(spark, folder, "documents").select("doc_id", find_personal_data(F.col("text")).alias("spans"))
+    return _span_summary(found, personal_data.KINDS[:4])
+
+
+def _span_summary(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """A count for each of ``kinds``, the digest of their spans, and the text of all spans."""
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(count_kind(spans, kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(span_text(of_kinds(spans, kinds)), 256).alias("base_sha256"),
+        span_text(spans).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document, with their places; documents without any have an empty list."""
+    documents = _table(spark, folder, "documents")
+    return documents.select("doc_id", "source", find_licenses(F.col("text")).alias("licenses"))

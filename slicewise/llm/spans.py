@@ -18,8 +18,8 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 Span = tuple[str, int, int]
 
 
-def span_finder(find: Callable[[str], Iterable[Span]]) -> Callable[[Column], Column]:
-    """Lift a function over one text to a column of span arrays; a NULL text has no spans."""
+def find_spans(find: Callable[[str], Iterable[Span]], text: Column) -> Column:
+    """Apply a function over one text to a column, as span arrays; a NULL text has no spans."""
 
     @arrow_udf(SPANS)
     def found(texts: pa.Array) -> pa.Array:
@@ -39,7 +39,7 @@ def span_finder(find: Callable[[str], Iterable[Span]]) -> Callable[[Column], Col
         )
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
-    return found
+    return found(text)
 
 
 def ordered(spans: Iterable[Span], kinds: tuple[str, ...]) -> list[Span]:
