@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.llm import personal_data, secret_scan
 from slicewise.llm.bpe import Tokenizer
+from slicewise.llm.fingerprints import fingerprint, followers, likeness
 from slicewise.llm.licenses import find_licenses
 from slicewise.llm.personal_data import find_personal_data
+from slicewise.llm.quality import THRESHOLD, QualityModel, fit, statistics
 from slicewise.llm.secret_scan import BlobLedger, scan_versions
 from slicewise.llm.spans import count_kind, of_kinds, span_text
-from slicewise.llm.workspace import new_folder, ship_package
+from slicewise.llm.workspace import new_folder, ship_package, stored
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +65,63 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in every document, with their places; documents without any have an empty list."""
     documents = _table(spark, folder, "documents")
     return documents.select("doc_id", "source", find_licenses(F.col("text")).alias("licenses"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model fitted on the labelled documents not held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", statistics(F.col("text")).alias("statistics"))
+    measured = stored(documents.withColumn("held_out", held_out(F.col("doc_id"))), "quality")
+    model = fit_quality(measured.where(~F.col("held_out")), _table(spark, folder, "labels"))
+    score = model.score(F.col("statistics"))
+    return measured.select("doc_id", "held_out", score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int")
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from fitting, to measure accuracy: a quarter, by hash."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def fit_quality(measured: DataFrame, labels: DataFrame) -> QualityModel:
+    examples = measured.select("doc_id", "statistics").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return fit(examples)
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited copy whose last third opens the next document instead.
+
+    Shows how fingerprints react to edits: the likeness of each document to its edited copy and to
+    the next document, in descending order of id.  Texts move once by id, plus the parts borrowed.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    following = followers(documents, "doc_id", "next_id")
+    lengths = documents.select("doc_id", F.floor(F.length("text") / 3).cast("int").alias("cut"))
+    wanted = lengths.join(following, "doc_id").withColumnsRenamed({"doc_id": "before_id", "next_id": "doc_id"})
+    openings = documents.join(wanted, "doc_id").select(
+        F.col("before_id").alias("doc_id"), F.col("doc_id").alias("next_id"), "cut", F.expr("substring(text, 1, cut)").alias("opening")
+    )
+    edited = F.concat(F.expr("substring(text, 1, length(text) - cut)"), F.col("opening"))
+    texts = documents.join(openings, "doc_id").select("doc_id", "next_id", "text", edited.alias("edited"))
+    prints = texts.select(
+        "doc_id",
+        "next_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+    )
+    # A document's fingerprint also goes to the document before it, which meets it under its own id.
+    result = ("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint")
+    own = F.struct(F.col("next_id").alias("key"), *result, F.lit(None).cast("string").alias("next_fingerprint"))
+    sent = F.struct(
+        F.col("doc_id").alias("key"),
+        *(F.lit(None).cast(prints.schema[name].dataType).alias(name) for name in result),
+        F.col("fingerprint").alias("next_fingerprint"),
+    )
+    met = prints.select(F.inline(F.array(own, sent))).groupBy("key").agg(*(F.max(name).alias(name) for name in (*result, "next_fingerprint")))
+    return met.select(
+        *result,
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
