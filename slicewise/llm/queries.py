@@ -14,6 +14,7 @@ from slicewise.llm.licenses import find_licenses
 from slicewise.llm.personal_data import find_personal_data
 from slicewise.llm.quality import THRESHOLD, QualityModel, fit, statistics
 from slicewise.llm.secret_scan import BlobLedger, scan_versions
+from slicewise.llm.similarity_join import similar_groups
 from slicewise.llm.spans import count_kind, of_kinds, span_text
 from slicewise.llm.workspace import new_folder, ship_package, stored
 
@@ -125,3 +126,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles and the group of similar documents it belongs to."""
+    return similar_groups(_table(spark, folder, "documents"))
