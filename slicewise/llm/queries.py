@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from slicewise.llm import personal_data, secret_scan
 from slicewise.llm.bpe import Tokenizer
+from slicewise.llm.conversations import format_conversations
+from slicewise.llm.decontamination import find_leaks
 from slicewise.llm.fingerprints import fingerprint, followers, likeness
 from slicewise.llm.licenses import find_licenses
 from slicewise.llm.personal_data import find_personal_data
@@ -16,6 +18,7 @@ from slicewise.llm.quality import THRESHOLD, QualityModel, fit, statistics
 from slicewise.llm.secret_scan import BlobLedger, scan_versions
 from slicewise.llm.similarity_join import similar_groups
 from slicewise.llm.spans import count_kind, of_kinds, span_text
+from slicewise.llm.web_archive import CaptureIndex, read_records, url_key, write_archives
 from slicewise.llm.workspace import new_folder, ship_package, stored
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -131,3 +134,29 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of shingles and the group of similar documents it belongs to."""
     return similar_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations as training texts, without the snapshots of longer ones."""
+    return format_conversations(_table(spark, folder, "conversations"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, find each again through the capture index and read it back."""
+    pages = _table(spark, folder, "pages")
+    archive = new_folder(spark, "archive")
+    captures = write_archives(pages, f"{archive}/records")
+    index = CaptureIndex(f"{archive}/index")
+    index.build(captures)
+    records = read_records(index.find(pages.select("page_id", url_key(F.col("url")).alias("url_key"))))
+    read = stored(records.select("page_id", F.octet_length("payload").cast("long").alias("bytes"), "payload_digest", "record_type", "refers_to"), "records")
+    # A revisit record carries no payload; its size is that of the response it refers to.
+    sizes = read.where("refers_to is null").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("referred_bytes"))
+    return read.join(sizes, "refers_to", "left").select(
+        "page_id", F.coalesce("referred_bytes", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
