@@ -2,10 +2,10 @@
 
 Two sets with a similarity of at least t share at least one token among the first few of each, in
 any common order; with prefixes longer by k they share at least k + 1.  Tokens are ordered by hash.
-Each document's prefix is lengthened until it has a surplus of matches over its frequent tokens,
-the larger the more candidates its tokens would bring.  So candidates need only be looked up through
-infrequent tokens, and boilerplate that very many documents share never pairs them up.  Candidates
-are then verified on their whole sets.
+What a prefix costs is the number of documents its tokens lead to, so frequent tokens lead nowhere:
+each document's prefix is lengthened until it asks for more matches than it has frequent tokens.
+Boilerplate that very many documents share then never pairs them up.  Candidates are verified on
+their whole sets.
 
 Equal sets are joined once, through their smallest document.
 """
@@ -26,8 +26,10 @@ SIMILARITY_PERCENT = 80
 #: A token found in more prefixes than this is frequent: it counts as a match but brings no candidates.
 FREQUENT = 64
 
-#: How far a prefix can be lengthened at first; documents that need more are compared in a second pass.
+#: How far prefixes are lengthened at most: by this many tokens and a share of the set.  Documents with
+#: still more frequent tokens are compared in a second pass.
 EXTENSION = 12
+EXTENSION_SHARE = 1 / 16
 
 #: Up to this many document ids (16 MB) are sent to all executors to pick out the texts to verify.
 BROADCAST_IDS = 2_000_000
@@ -59,6 +61,15 @@ def _prefix(size: Column) -> Column:
     return size - needed_overlap(size) + 1
 
 
+def _extension(size: Column) -> Column:
+    return F.floor(EXTENSION + size * EXTENSION_SHARE)
+
+
+def _least_overlap(a_size: str, b_size: str) -> Column:
+    """Tokens that two similar sets of these sizes share, at least."""
+    return F.ceil((F.col(a_size) + F.col(b_size)) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-9)
+
+
 def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its number of shingles and the smallest id that links lead to.
 
@@ -72,7 +83,7 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
             "id",
             "size",
             F.xxhash64("tokens", "size").alias("set"),
-            F.slice("tokens", 1, F.greatest(_prefix(F.col("size")) + EXTENSION, F.lit(0)).cast("int")).alias("prefix"),
+            F.slice("tokens", 1, (_prefix(F.col("size")) + _extension(F.col("size"))).cast("int")).alias("prefix"),
         ),
         "sets",
     )
@@ -80,7 +91,7 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
     postings = _postings(sets, firsts)
     prefixes = stored(_prefix_lengths(postings), "prefixes")
     crowded = prefixes.where("matches is null").select("id")
-    links = _verified(texts, _candidates(postings, prefixes).union(_crowded_candidates(texts, crowded)))
+    links = _verified(texts, _candidates(postings, prefixes)).union(_crowded_links(texts, crowded))
     copies = sets.where("size > 0").join(firsts, ["set", "size"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = components(links.union(copies), "a", "b").withColumnRenamed("node", "id")
     return sets.join(found, "id", "left").select(
@@ -99,54 +110,77 @@ def _postings(sets: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _prefix_lengths(postings: DataFrame) -> DataFrame:
-    """Per document how many ``matches`` its prefix asks for, its last place, and the infrequent ones ``needed``.
+    """Per document the ``matches`` its prefix asks for, its ``end`` and its number of ``frequent`` tokens.
 
-    ``matches`` is NULL where frequent tokens fill every prefix within the extension.
+    Of the possible prefixes the one that asks for most infrequent tokens is taken.  ``matches`` is
+    NULL where frequent tokens fill every prefix within the extension; then the longest is used.
     """
-    places = postings.groupBy("id", "size").agg(
-        F.collect_list(F.when(F.col("uses") > FREQUENT, F.col("at"))).alias("frequent"),
-        F.sum(F.when(F.col("uses") <= FREQUENT, F.col("uses")).otherwise(0)).alias("cost"),
-    )
-    base = _prefix(F.col("size"))
-    infrequent = lambda matches: matches - F.size(F.filter("frequent", lambda at: at < base + matches - 1))
-    options = F.filter(
-        F.transform(F.sequence(F.lit(1), F.lit(EXTENSION + 1)), lambda m: F.struct(m.alias("matches"), infrequent(m).alias("needed"))),
-        lambda option: (option["matches"] <= needed_overlap(F.col("size"))) & (option["needed"] >= 1),
-    )
-    surplus = F.when(F.col("cost") > 4 * FREQUENT, 3).when(F.col("cost") > FREQUENT, 2).otherwise(1)
-    wanted = F.get(F.filter("options", lambda option: option["needed"] >= F.col("surplus")), F.lit(0))
-    return (
-        places.withColumns({"options": options, "surplus": surplus})
-        .withColumn("option", F.coalesce(wanted, F.get("options", F.lit(0))))
-        .select("id", "option.matches", "option.needed", (base + F.col("option.matches") - 1).alias("end"))
+    places = postings.groupBy("id", "size").agg(F.collect_list(F.when(F.col("uses") > FREQUENT, F.col("at"))).alias("places"))
+    size, base = F.col("size"), _prefix(F.col("size"))
+
+    def option(matches: Column) -> Column:
+        end = base + matches - 1
+        frequent = F.size(F.filter("places", lambda at: at < end))
+        return F.struct((matches - frequent).alias("needed"), matches.alias("matches"), end.alias("end"), frequent.alias("frequent"))
+
+    longest = F.least(_extension(size) + 1, needed_overlap(size))
+    best = F.array_max(F.transform(F.sequence(F.lit(1).cast("bigint"), longest), option))
+    return places.withColumn("best", best).select(
+        "id", F.when(F.col("best.needed") > 0, F.col("best.matches")).alias("matches"), "best.needed",
+        F.when(F.col("best.needed") > 0, F.col("best.end")).otherwise(F.least(base + _extension(size), size)).alias("end"),
+        F.when(F.col("best.needed") > 0, F.col("best.frequent")).otherwise(F.size("places")).alias("frequent"),
     )
 
 
 def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Pairs that share as many infrequent prefix tokens as the shorter of their two prefixes asks for."""
-    used = postings.where(F.col("uses") <= FREQUENT).join(prefixes, "id").where("matches is null or at < end")
-    side = lambda name: used.select("token", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "matches", "needed")))
+    """Pairs that share enough infrequent prefix tokens.
+
+    They hold what the shorter of the two prefixes asks for, and, with all frequent tokens and all
+    tokens after the prefixes, they could reach the overlap that similar sets have.
+    """
+    used = postings.where(F.col("uses") <= FREQUENT).join(prefixes, "id").where("at < end")
+    columns = ("id", "size", "matches", "needed", "end", "frequent")
+    side = lambda name: used.select("token", *(F.col(c).alias(f"{name}_{c}") for c in columns))
     pairs = side("a").join(side("b"), "token").where(
         "a_id < b_id and (a_matches is not null or b_matches is not null)"
         f" and 100 * least(a_size, b_size) >= {SIMILARITY_PERCENT} * greatest(a_size, b_size)"
     )
-    needed = F.when(F.col("a_matches") <= F.coalesce("b_matches", "a_matches"), F.col("a_needed")).otherwise(F.col("b_needed"))
-    met = pairs.groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b")).agg(F.count("*").alias("met"), F.max(needed).alias("needed"))
+    a_shorter = F.coalesce(F.col("a_matches") <= F.col("b_matches"), F.col("a_matches").isNotNull())
+    needed = F.when(a_shorter, F.col("a_needed")).otherwise(F.col("b_needed"))
+    after = F.greatest(F.col("a_size") - F.col("a_end"), F.col("b_size") - F.col("b_end"))
+    hidden = after + F.least("a_frequent", "b_frequent")
+    met = pairs.groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b")).agg(
+        F.count("*").alias("met"), F.max(F.greatest(needed, _least_overlap("a_size", "b_size") - hidden)).alias("needed")
+    )
     return met.where("met >= needed").select("a", "b")
 
 
-def _crowded_candidates(texts: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Pairs among documents made of frequent tokens, by their rarest tokens among each other."""
-    tokens = _sets_of(texts, crowded).select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    tokens = stored(tokens, "crowded")
+def _crowded_links(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Links that join up the documents made of frequent tokens, found by their rarest tokens.
+
+    Such documents are mostly near copies of each other, so not all pairs are formed.  First each one
+    is compared with the leading document of each of its tokens; then only pairs that these links
+    leave apart are compared.
+    """
+    sets = stored(_sets_of(texts, crowded), "crowded")
+    tokens = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     counted = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("uses")), "token")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "token"))
-    used = counted.withColumn("rank", rank).where(F.col("rank") <= _prefix(F.col("size"))).where("uses > 1")
-    side = lambda name: used.select("token", F.col("id").alias(name), F.col("size").alias(f"{name}_size"))
+    # The first token that two sets share has none in common before it, and enough tokens from there on.
+    ranked = counted.withColumn("left", F.col("size") - rank + 1).where("uses > 1").where(F.col("left") >= needed_overlap(F.col("size")))
+    places = stored(ranked.select("id", "size", "token", "left"), "places")
+    leaders = places.groupBy("token").agg(F.min("id").alias("b"))
+    first = _verified(texts, places.join(leaders, "token").where("id <> b").select(F.col("id").alias("a"), "b"))
+    first = stored(first, "links")
+    apart = places.join(components(first, "a", "b").withColumnRenamed("node", "id"), "id", "left")
+    apart = stored(apart.withColumn("component", F.coalesce("component", "id")), "places")
+    side = lambda name: apart.select("token", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "left", "component")))
     pairs = side("a").join(side("b"), "token").where(
-        f"a < b and 100 * least(a_size, b_size) >= {SIMILARITY_PERCENT} * greatest(a_size, b_size)"
+        (F.col("a_id") < F.col("b_id"))
+        & (F.col("a_component") != F.col("b_component"))
+        & (F.least("a_left", "b_left") >= _least_overlap("a_size", "b_size"))
     )
-    return pairs.select("a", "b").distinct()
+    return first.union(_verified(texts, pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))))
 
 
 def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
