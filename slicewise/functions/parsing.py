@@ -44,9 +44,15 @@ def whole_number(value: Column, data_type: T.DataType) -> Column:
         # suffixes.  Whole numbers go straight to a long; other decimal forms
         # (fractions, exponents) through an exact decimal, truncated toward zero.
         # Non-ASCII text (such as non-Latin digits) is not a decimal number.
+        # A fraction is cut from the text, since a decimal would round a long one up.
+        exact = text.try_cast("decimal(38,18)")
+        whole = F.when(
+            exact.isNotNull() & ~text.contains("e") & ~text.contains("E"),
+            F.coalesce(F.substring_index(text, ".", 1).try_cast("bigint"), F.lit(0).cast("bigint")),
+        )
         parsed = F.when(
             F.length(text) == F.octet_length(text),
-            F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,18)").try_cast("bigint")),
+            F.coalesce(text.try_cast("bigint"), whole, exact.try_cast("bigint")),
         )
     return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
@@ -58,7 +64,11 @@ def is_unreadable(text: Column) -> Column:
 
 def is_fractional(text: Column) -> Column:
     """True for a readable text whose value is not a whole number ('12.7', not '87.0')."""
-    value = number_text(text).try_cast("double")
+    number = number_text(text)
+    value = number.try_cast("double")
     # Every double of magnitude 2**53 or more (infinity included) is whole.
     in_range = F.abs(value) < F.lit(float(2**53))
-    return text.rlike(DECIMAL_PATTERN) & in_range & (value != F.floor(value))
+    # Without an exponent the digits after the point decide, however many there are.
+    by_digits = number.rlike(r"\.[0-9]*[1-9]")
+    by_value = in_range & (value != F.floor(value))
+    return text.rlike(DECIMAL_PATTERN) & F.when(number.rlike("[eE]"), by_value).otherwise(by_digits)

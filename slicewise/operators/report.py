@@ -6,15 +6,16 @@ Every section is a top-5 board or a fixed heading, so a report has a
 bounded number of lines (under 50) however large the tables grow, and
 gathering one slice's lines into one row is safe.
 
-Sections, in order: title; top offenses; insight bullets (only when a rule
-fired); pass-share tendencies and dependency risk (only when insights are
-given); consistency (only when volatility is given), with a note instead of
-rows when no team has enough history.
+A report opens with the slice and the number of teams that played.  Boards are
+Markdown tables: yards gained, then (with insights) how much teams passed and
+how much they owed to one player, then (with volatility) who was steady.  What
+the rules found stands between the first board and the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +34,22 @@ from slicewise.spec import FOOTBALL, SliceSpec
 BOARD_SIZE = 5
 
 
-def _fixed_lines(frame: DataFrame, keys: Sequence[str], lines: Sequence[tuple[int, Column]]) -> DataFrame:
-    """One output row per (input row, fixed line): headings for each slice."""
-    items = F.array(*[F.struct(F.lit(pos).alias("pos"), text.alias("line")) for pos, text in lines])
-    return frame.select(*keys, F.explode(items).alias("_l")).select(*keys, "_l.pos", "_l.line")
-
-
-def _board_lines(board: DataFrame, keys: Sequence[str], base: int, text: Column) -> DataFrame:
-    return board.select(*keys, (F.lit(base) + F.col("rank")).alias("pos"), text.alias("line"))
+def _lines(frame: DataFrame, keys: Sequence[str], first: int, texts: Sequence[str]) -> DataFrame:
+    """The same lines for every row of ``frame``, numbered from ``first``."""
+    return frame.select(*keys, F.posexplode(F.array(*map(F.lit, texts))).alias("at", "line")).select(
+        *keys, (F.col("at") + first).alias("pos"), "line"
+    )
 
 
-def _entry(lead: Column) -> Column:
-    return F.concat(F.lit("- **"), text_or_none(F.col("team")), F.lit("** vs "), text_or_none(F.col("opponent")), F.lit(": "), lead)
+def _table(slices: DataFrame, board: DataFrame, keys: Sequence[str], first: int, title: str, cells: dict[str, Column]) -> DataFrame:
+    """A titled Markdown table with a row per ranked team, for every slice that has any."""
+    filled = slices.join(board.where(F.col("rank") == 1), keys, "left_semi")
+    matchup = {"Team": text_or_none(F.col("team")), "Against": text_or_none(F.col("opponent"))}
+    cells = {"": F.col("rank").cast("string"), **matchup, **cells}
+    row = F.concat(F.lit("| "), F.concat_ws(" | ", *cells.values()), F.lit(" |"))
+    heading = ["", title, "", "| " + " | ".join(cells) + " |", "|" + " --- |" * len(cells)]
+    ranked = board.select(*keys, (F.col("rank") + first + len(heading)).alias("pos"), row.alias("line"))
+    return _lines(filled, keys, first, heading).unionByName(ranked)
 
 
 def weekly_reports(
@@ -58,148 +63,65 @@ def weekly_reports(
     keys = spec.slice_keys
     slices = slices.select(*keys).distinct()
 
-    def only_requested(df: DataFrame | None) -> DataFrame | None:
+    def requested(df: DataFrame | None) -> DataFrame | None:
         return None if df is None else df.join(slices, keys, "left_semi")
 
-    team_weeks, insights, volatility = map(only_requested, (team_weeks, insights, volatility))
+    def ranked(df: DataFrame, ranking: str, *columns: str) -> DataFrame:
+        return rank_slices(df, ranking, BOARD_SIZE, ["team", "opponent", *columns], spec)
+
+    team_weeks, insights, volatility = map(requested, (team_weeks, insights, volatility))
+    played = team_weeks.groupBy(*keys).agg(F.countDistinct("team").alias("teams"))
+    title = F.format_string(
+        "# %d, week %d: %d teams", F.col(spec.cycle), F.col(spec.period), F.coalesce("teams", F.lit(0).cast("bigint"))
+    )
     parts = [
-        _fixed_lines(
-            slices,
-            keys,
-            [
-                (0, F.lit("# Weekly Report")),
-                (
-                    1,
-                    F.format_string(
-                        "Season **%d** | Week **%02d**", F.col(spec.cycle), F.col(spec.period)
-                    ),
-                ),
-                (2, F.lit("")),
-                (3, F.lit("## Top 5 Offenses (total yards)")),
-                (4, F.lit("")),
-            ],
-        ),
-        _board_lines(
-            rank_slices(team_weeks, "top_offenses", BOARD_SIZE, ["team", "opponent", "team_total_yards"], spec),
-            keys,
-            100,
-            _entry(F.concat(F.col("team_total_yards").cast("string"), F.lit(" yards"))),
+        slices.join(played, keys, "left").select(*keys, F.lit(0).alias("pos"), title.alias("line")),
+        _table(
+            slices, ranked(team_weeks, "top_offenses", "team_total_yards"), keys, 100, "## Yards gained",
+            {"Yards": F.col("team_total_yards").cast("string")},
         ),
     ]
 
-    # Boards of the insights table; their first rows are also what the three
-    # insight rules test, so the rules reuse them instead of ranking again.
     found = []
     if insights is not None:
-        pass_heavy = rank_slices(insights, "pass_heavy", BOARD_SIZE, ["team", "opponent", "pass_share"], spec)
-        run_heavy = rank_slices(insights, "run_heavy", BOARD_SIZE, ["team", "opponent", "pass_share"], spec)
-        dependency = rank_slices(
-            insights,
-            "dependency",
-            BOARD_SIZE,
-            ["team", "opponent", "top_player_share", "top_player_name", "top_player_yards", "team_total_yards"],
-            spec,
-        )
+        passing, running = (ranked(insights, name, "pass_share") for name in ("pass_heavy", "run_heavy"))
+        dependency = ranked(insights, "dependency", "top_player_share", "top_player_name", "top_player_yards", "team_total_yards")
+        # The rules test the first row of each board.
         first = F.col("rank") == 1
         found += [
             ("dependency", fire_dependency(dependency.where(first), spec)),
-            ("pass_heavy", fire_pass_share(pass_heavy.where(first), "pass_heavy", spec)),
-            ("run_heavy", fire_pass_share(run_heavy.where(first), "run_heavy", spec)),
+            ("pass_heavy", fire_pass_share(passing.where(first), "pass_heavy", spec)),
+            ("run_heavy", fire_pass_share(running.where(first), "run_heavy", spec)),
+        ]
+        share = {"Passing": fixed_text(F.col("pass_share"), 2)}
+        owed = {
+            "Player": text_or_none(F.col("top_player_name")),
+            "Share": fixed_text(F.col("top_player_share"), 2),
+            "Yards": F.concat_ws(" / ", F.col("top_player_yards").cast("string"), F.col("team_total_yards").cast("string")),
+        }
+        parts += [
+            _table(slices, passing, keys, 300, "## Passed the most", share),
+            _table(slices, running, keys, 400, "## Ran the most", share),
+            _table(slices, dependency, keys, 500, "## Owed most to one player", owed),
         ]
     if volatility is not None:
         found.append(("consistent", consistent_finding(volatility, spec)))
+        steady = consistency_board(volatility, team_weeks, BOARD_SIZE, spec)
+        unknown = slices.join(steady.where(F.col("rank") == 1), keys, "left_anti")
+        parts += [
+            _table(slices, steady, keys, 600, "## Steadiest", {"Deviation": fixed_text(F.col("rolling_std_total_yards"), 1)}),
+            _lines(unknown, keys, 600, ["", "## Steadiest", "", "No team has played two weeks to compare."]),
+        ]
 
     bullets = first_bullets(findings_table(found, spec), spec)
     if bullets is not None:
-        parts.append(
-            _fixed_lines(
-                bullets.where(F.col("position") == 1),
-                keys,
-                [(200, F.lit("")), (201, F.lit("## Insight Bullets")), (202, F.lit(""))],
-            )
-        )
-        parts.append(
-            bullets.select(
-                *keys,
-                (F.lit(210) + F.col("position")).alias("pos"),
-                F.concat(F.lit("- "), F.col("finding")).alias("line"),
-            )
-        )
-
-    if insights is not None:
-        parts.append(
-            _fixed_lines(
-                slices,
-                keys,
-                [
-                    (300, F.lit("")),
-                    (301, F.lit("## Offensive Tendencies (pass share)")),
-                    (302, F.lit("")),
-                    (303, F.lit("### Most pass-heavy")),
-                    (320, F.lit("")),
-                    (321, F.lit("### Most run-heavy")),
-                    (400, F.lit("")),
-                    (401, F.lit("## Dependency Risk (top player share)")),
-                    (402, F.lit("")),
-                ],
-            )
-        )
-        share_line = _entry(fixed_text(F.col("pass_share"), 2))
-        parts.append(_board_lines(pass_heavy, keys, 310, share_line))
-        parts.append(_board_lines(run_heavy, keys, 330, share_line))
-        parts.append(
-            _board_lines(
-                dependency,
-                keys,
-                410,
-                _entry(
-                    F.concat(
-                        fixed_text(F.col("top_player_share"), 2),
-                        F.lit(" ("),
-                        text_or_none(F.col("top_player_name")),
-                        F.lit(" — "),
-                        F.col("top_player_yards").cast("string"),
-                        F.lit(" of "),
-                        F.col("team_total_yards").cast("string"),
-                        F.lit(" yards)"),
-                    )
-                ),
-            )
-        )
+        parts += [
+            _lines(bullets.where(F.col("position") == 1), keys, 200, ["", "## Worth a look", ""]),
+            bullets.select(*keys, (F.lit(210) + F.col("position")).alias("pos"), F.concat(F.lit("* "), F.col("finding")).alias("line")),
+        ]
 
-    if volatility is not None:
-        consistency = consistency_board(volatility, team_weeks, BOARD_SIZE, spec)
-        parts.append(
-            _fixed_lines(
-                slices,
-                keys,
-                [
-                    (500, F.lit("")),
-                    (501, F.lit("## Consistency (rolling 3-week deviation of total yards)")),
-                    (502, F.lit("")),
-                ],
-            )
-        )
-        parts.append(
-            _board_lines(consistency, keys, 510, _entry(fixed_text(F.col("rolling_std_total_yards"), 1)))
-        )
-        parts.append(
-            _fixed_lines(
-                slices.join(consistency.where(F.col("rank") == 1), keys, "left_anti"),
-                keys,
-                [(510, F.lit("_(Not enough prior weeks yet: a deviation needs two stored weeks.)_"))],
-            )
-        )
-
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    return lines.groupBy(*keys).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda x: x["line"]),
-            "\n",
-        ).alias("report")
-    )
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "line")))
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.array_join(ordered["line"], "\n").alias("report"))
 
 
 def consistency_board(

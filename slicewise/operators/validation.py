@@ -108,6 +108,9 @@ def leader_frequency(lines: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     return led.groupBy(spec.cycle, spec.member_id).agg(F.count(F.lit(1)).alias("weeks_led"))
 
 
+# The player id of lines that the feed attributes to no player.
+UNATTRIBUTED = "00-0000000"
+
 # Identity of one player's line in one game, as the feed delivers it.
 LINE_IDENTITY = ["season", "week", "game_id", "team", "opponent", "player_id"]
 
@@ -116,10 +119,12 @@ def feed_corrections(lines: DataFrame) -> DataFrame:
     """Line identities delivered in more than one version (late corrections).
 
     ``lines`` are distinct conformed lines, so two versions differ in some value.
+    Unattributed team lines share one id and are no versions of each other.
     Reports how many versions arrived and the spread of the official total.
     """
     return (
-        lines.groupBy(*LINE_IDENTITY)
+        lines.where(F.coalesce(F.col("player_id") != UNATTRIBUTED, F.lit(True)))
+        .groupBy(*LINE_IDENTITY)
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.min("player_total_yards_official").alias("min_total_yards"),

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.plans.loads import load_games, load_player_lines, publish_reports, slice_range
+from slicewise.operators.trends import rolling_deviation
+from slicewise.plans.loads import build_marts, load_games, load_player_lines, present_seasons, publish_reports, slice_range
+from slicewise.plans.store import replace_seasons
 from slicewise.plans.tables import Inputs
 from slicewise.plans.warehouse import Warehouse
 from slicewise.plans.workspace import run_dir
@@ -35,6 +37,38 @@ def load_game_schedule(
     return wh.games.read(spark)
 
 
+def _build(spark: SparkSession, folder: str, seasons, weeks, job: str) -> Warehouse:
+    raw = Inputs(spark, folder).raw_player_stats()
+    wh = Warehouse(run_dir(spark, job))
+    request = slice_range(raw, seasons, weeks)
+    load_player_lines(spark, raw, wh, request)
+    build_marts(spark, wh, request.slices)
+    return wh
+
+
+def build_team_week_metrics(
+    spark: SparkSession, folder: str, seasons=None, weeks: tuple[int, int] | None = None
+) -> DataFrame:
+    """Roll the raw lines of the requested slices up into a stored team-week table."""
+    return _build(spark, folder, seasons, weeks, "team-weeks").team_weeks.read(spark)
+
+
+def build_team_week_insights(
+    spark: SparkSession, folder: str, seasons=None, weeks: tuple[int, int] | None = None
+) -> DataFrame:
+    """Derive the insights of the requested slices into a stored table."""
+    return _build(spark, folder, seasons, weeks, "insights").insights.read(spark)
+
+
+def refresh_season_volatility(spark: SparkSession, folder: str, seasons=None) -> DataFrame:
+    """Recompute the rolling deviation of whole seasons from the stored team-weeks and store it."""
+    team_weeks = Inputs(spark, folder).team_weeks()
+    seasons = sorted(seasons) if seasons is not None else present_seasons(team_weeks)
+    wh = Warehouse(run_dir(spark, "volatility"))
+    replace_seasons(spark, wh.volatility, rolling_deviation(team_weeks, seasons), seasons)
+    return wh.volatility.read(spark)
+
+
 def quarantine_unmatched_lines(
     spark: SparkSession, folder: str, seasons=None, weeks: tuple[int, int] | None = None
 ) -> DataFrame:

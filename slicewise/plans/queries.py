@@ -328,14 +328,12 @@ def feed_corrections(spark, folder):
 def stored_slice_drift(spark, folder):
     """Stored team-weeks compared, slice by slice, with a rebuild from the current feed.
 
-    Covers weeks 1..18 of the seasons in the feed; other stored slices are not compared.
+    Covers every stored slice; one that the feed no longer fills is reported as stored only.
     """
     t = Inputs(spark, folder)
     raw = t.raw_player_stats()
     rebuilt = team_week_metrics(conform_player_lines(raw))
-    seasons = raw.select("season").where(F.col("season").isNotNull()).distinct()
-    stored = t.team_weeks().join(seasons, "season", "left_semi").where(F.col("week").between(1, 18))
-    return validation.slice_drift(stored, rebuilt, ["season", "week"])
+    return validation.slice_drift(t.team_weeks(), rebuilt, ["season", "week"])
 
 
 def slice_completeness(spark, folder):

@@ -20,20 +20,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with the declared types of the columns it has.
+    """Read Parquet at ``path`` with the columns of all its files, in their declared types.
 
-    Only footers are read to learn which columns are present.  A column the
-    file lacks is left out, so conformance can default or reject it; a
-    column the declaration does not know, or one delivered with another
-    type, keeps the file's type and is conformed later.
+    Deliveries may differ in their columns, so the footers of all files are
+    merged.  A column that no file has is left out, so conformance can default
+    or reject it; a column the declaration does not know keeps its type.  A
+    value that does not fit its declared type becomes NULL.
     """
-    delivered = spark.read.parquet(path).schema
-    known = {f.name: f for f in declared.fields}
-    fields = []
-    for field in delivered.fields:
-        want = known.get(field.name)
-        fields.append(want if want is not None and want.dataType == field.dataType else field)
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    delivered = spark.read.option("mergeSchema", "true").parquet(path)
+    known = {f.name: f.dataType for f in declared.fields}
+    return delivered.select(
+        *(
+            delivered[f"`{f.name}`"].try_cast(known[f.name]).alias(f.name)
+            if known.get(f.name, f.dataType) != f.dataType
+            else delivered[f"`{f.name}`"]
+            for f in delivered.schema.fields
+        )
+    )
 
 
 def read_raw_player_stats(spark: SparkSession, path: str) -> DataFrame:

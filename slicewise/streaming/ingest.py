@@ -39,6 +39,9 @@ from slicewise.sources.schemas import RAW_PLAYER_STATS
 
 def merge_new_lines(spark: SparkSession, batch: DataFrame, wh: Warehouse, update_team_weeks: bool) -> list[tuple[int, int]]:
     """Store the batch's lines that are not stored yet; returns the touched slices."""
+    arrived, with_week = batch.agg(F.count("*"), F.count("week")).first()
+    if arrived and not with_week:
+        raise ValueError("the arriving player lines have no 'week'")
     # Used for the touched slices and for the merge: conform the batch once.
     lines = conform_player_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -39,7 +39,7 @@ def test_range_load_writes_every_layer_and_reports(spark, scratch):
     texts = {r.week: r.report for r in reports.collect()}
     assert sorted(texts) == [1, 2, 3, 4, 5]
     assert "had high dependency vs BAY (73% of offense via Ames)" in texts[1]
-    assert "Not enough prior weeks" in texts[3] and "- **" not in texts[3]
+    assert "two weeks to compare" in texts[3] and "| 1 |" not in texts[3]
     assert "consistent" not in texts[4] and "leaned run-heavy vs ARC (pass share 12%)" in texts[4]
     tw, ins, vol = _snapshot(spark, wh)
     assert len(tw) == 7 and len(ins) == 7 and len(vol) == 7

@@ -10,39 +10,48 @@ from slicewise.operators.report import weekly_reports
 from slicewise.operators.trends import rolling_deviation
 from tests.example import raw_lines
 
-WEEK_4 = """# Weekly Report
-Season **2030** | Week **04**
+WEEK_4 = """# 2030, week 4: 2 teams
 
-## Top 5 Offenses (total yards)
+## Yards gained
 
-- **ARC** vs BAY: 315 yards
-- **BAY** vs ARC: 200 yards
+|  | Team | Against | Yards |
+| --- | --- | --- | --- |
+| 1 | ARC | BAY | 315 |
+| 2 | BAY | ARC | 200 |
 
-## Insight Bullets
+## Worth a look
 
-- **BAY** had high dependency vs ARC (90% of offense via Birk).
-- **ARC** was pass-heavy vs BAY (pass share 80%).
-- **BAY** leaned run-heavy vs ARC (pass share 12%).
+* **BAY** had high dependency vs ARC (90% of offense via Birk).
+* **ARC** was pass-heavy vs BAY (pass share 80%).
+* **BAY** leaned run-heavy vs ARC (pass share 12%).
 
-## Offensive Tendencies (pass share)
+## Passed the most
 
-### Most pass-heavy
-- **ARC** vs BAY: 0.80
-- **BAY** vs ARC: 0.12
+|  | Team | Against | Passing |
+| --- | --- | --- | --- |
+| 1 | ARC | BAY | 0.80 |
+| 2 | BAY | ARC | 0.12 |
 
-### Most run-heavy
-- **BAY** vs ARC: 0.12
-- **ARC** vs BAY: 0.80
+## Ran the most
 
-## Dependency Risk (top player share)
+|  | Team | Against | Passing |
+| --- | --- | --- | --- |
+| 1 | BAY | ARC | 0.12 |
+| 2 | ARC | BAY | 0.80 |
 
-- **BAY** vs ARC: 0.90 (Birk — 180 of 200 yards)
-- **ARC** vs BAY: 0.80 (Ames — 252 of 315 yards)
+## Owed most to one player
 
-## Consistency (rolling 3-week deviation of total yards)
+|  | Team | Against | Player | Share | Yards |
+| --- | --- | --- | --- | --- | --- |
+| 1 | BAY | ARC | Birk | 0.90 | 180 / 200 |
+| 2 | ARC | BAY | Ames | 0.80 | 252 / 315 |
 
-- **BAY** vs ARC: 0.0
-- **ARC** vs BAY: 15.0"""
+## Steadiest
+
+|  | Team | Against | Deviation |
+| --- | --- | --- | --- |
+| 1 | BAY | ARC | 0.0 |
+| 2 | ARC | BAY | 15.0 |"""
 
 
 @pytest.fixture(scope="module")
@@ -62,17 +71,14 @@ def test_full_report_text(spark, marts):
     assert reports[4] == WEEK_4
 
 
-def test_empty_slice_has_headings_and_history_note(spark, marts):
+def test_empty_slice_has_a_title_and_says_what_is_missing(spark, marts):
     text = weekly_reports(_slices(spark, [3]), *marts).first().report
-    assert text.startswith("# Weekly Report\nSeason **2030** | Week **03**")
-    assert "Insight Bullets" not in text
-    assert text.endswith("_(Not enough prior weeks yet: a deviation needs two stored weeks.)_")
+    assert text == "# 2030, week 3: 0 teams\n\n## Steadiest\n\nNo team has played two weeks to compare."
 
 
 def test_missing_marts_drop_their_sections(spark, marts):
     metrics = marts[0]
     text = weekly_reports(_slices(spark, [4]), metrics).first().report
-    assert "Top 5 Offenses" in text
-    assert "Insight" not in text and "Tendencies" not in text and "Consistency" not in text
+    assert text.count("## ") == 1 and "Yards gained" in text
     only_volatility = weekly_reports(_slices(spark, [4]), metrics, None, marts[2]).first().report
-    assert "- **BAY** has been very consistent over the last 3 weeks (stddev 0.0 yards)." in only_volatility
+    assert "* **BAY** has been very consistent over the last 3 weeks (stddev 0.0 yards)." in only_volatility
