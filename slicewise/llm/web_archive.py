@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from bisect import bisect_left
@@ -72,9 +73,14 @@ def _compress(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path or URI and the path within it; Hadoop writes local URIs as ``file:/``."""
+    return FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
 def _new_file(folder: str, suffix: str) -> tuple[FileSystem, str]:
     """A file name that no other attempt of a task uses; files of failed attempts are never listed."""
-    system, root = FileSystem.from_uri(folder)
+    system, root = _file_system(folder)
     system.create_dir(root)
     return system, f"{root}/{uuid.uuid4().hex}{suffix}"
 
@@ -176,7 +182,7 @@ class CaptureIndex:
 
 def _entries(directory: str, low: str, high: str) -> list[dict]:
     """Directory entries whose blocks may hold keys between two bounds, in key order."""
-    system, root = FileSystem.from_uri(directory)
+    system, root = _file_system(directory)
     table = ds.dataset(root, filesystem=system, format="parquet").to_table(
         filter=(pc.field("last_key") >= low) & (pc.field("first_key") <= high)
     )
@@ -184,7 +190,7 @@ def _entries(directory: str, low: str, high: str) -> list[dict]:
 
 
 def _read_block(entry: dict) -> dict[tuple[str, int], tuple[str, int, int]]:
-    system, path = FileSystem.from_uri(entry["file"])
+    system, path = _file_system(entry["file"])
     with system.open_input_file(path) as file:
         lines = zlib.decompress(file.read_at(entry["length"], entry["offset"]), wbits=31).decode().split("\n")
     return {(key, page): (file, offset, length) for key, page, file, offset, length in map(json.loads, lines)}
@@ -202,7 +208,7 @@ def read_records(captures: DataFrame) -> DataFrame:
             records = []
             for row in batch.to_pylist():
                 if row["file"] != name:
-                    system, path = FileSystem.from_uri(row["file"])
+                    system, path = _file_system(row["file"])
                     name, file = row["file"], system.open_input_file(path)
                 data = zlib.decompress(file.read_at(row["length"], row["offset"]), wbits=31)
                 head, _, body = data.partition(b"\r\n\r\n")
