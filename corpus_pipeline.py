@@ -37,6 +37,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Of documents that are similar, directly or through others, the one with the smallest id."""
+    ship_package(spark)
     groups = similar_groups(documents)
     return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
 

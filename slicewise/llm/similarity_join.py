@@ -12,14 +12,22 @@ Equal sets are joined once, through their smallest document.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from xxhash import xxh64_intdigest
 
 from slicewise.llm.components import components
 from slicewise.llm.workspace import stored
 
 SHINGLE_WORDS = 5
 
+#: Mix the hashes of a shingle's words, so that their order counts: an odd multiplier and a shift.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(32)
+
 #: Similarity from which two documents are linked, as a whole percentage.
 SIMILARITY_PERCENT = 80
 
@@ -35,21 +43,34 @@ EXTENSION_SHARE = 1 / 16
 BROADCAST_IDS = 2_000_000
 
 
-def shingles(text: Column) -> Column:
-    """Distinct word shingles of a text as sorted hashes.
+def shingles_of(text: bytes) -> np.ndarray:
+    """Distinct word shingles of a UTF-8 text as sorted hashes.
 
-    A to Z are lower-cased and words are runs without white space.  A text of fewer words is one
-    shingle; NULL, an empty text or white space alone have none.
+    A to Z are lower-cased and words are runs without ASCII white space.  A text of fewer words is one
+    shingle; one without words has none.
     """
-    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    words = text.lower().split()
+    if not words:
+        return np.empty(0, np.int64)
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    count = max(len(words) - SHINGLE_WORDS + 1, 1)
+    mixed = np.zeros(count, np.uint64)
+    for place in range(min(SHINGLE_WORDS, len(words))):
+        mixed = (mixed ^ hashes[place : place + count]) * _MULTIPLIER
+        mixed ^= mixed >> _SHIFT
+    return np.unique(mixed.view(np.int64))
+
+
+def shingles(text: Column) -> Column:
+    """The distinct shingle hashes of each text as ``array<bigint>``; a NULL text has none."""
 
-    def hashes(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1)))
-        return F.sort_array(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))))
+    @arrow_udf("array<bigint>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        sets = [shingles_of(text.as_py() or b"") for text in texts]
+        ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
 
-    none = F.array().cast("array<bigint>")
-    return F.transform(F.array(words), lambda w: F.when(F.size(w) == 0, none).otherwise(hashes(w)))[0]
+    return hashed(text.cast("binary"))
 
 
 def needed_overlap(size: Column) -> Column:
