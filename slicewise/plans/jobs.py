@@ -23,7 +23,7 @@ def load_player_game_stats(
     """Conform the raw lines of the requested slices into a stored player table."""
     raw = Inputs(spark, folder).raw_player_stats()
     wh = Warehouse(run_dir(spark, "player-lines"))
-    load_player_lines(spark, raw, wh, slice_range(raw, seasons, weeks))
+    load_player_lines(spark, raw, wh, slice_range(raw, seasons, weeks).slices)
     return wh.player_lines.read(spark)
 
 
@@ -33,7 +33,7 @@ def load_game_schedule(
     """Conform the raw fixtures of the requested slices into a stored games table."""
     raw = Inputs(spark, folder).raw_schedule()
     wh = Warehouse(run_dir(spark, "games"))
-    load_games(spark, raw, wh, slice_range(raw, seasons, weeks))
+    load_games(spark, raw, wh, slice_range(raw, seasons, weeks).slices)
     return wh.games.read(spark)
 
 
@@ -41,7 +41,7 @@ def _build(spark: SparkSession, folder: str, seasons, weeks, job: str) -> Wareho
     raw = Inputs(spark, folder).raw_player_stats()
     wh = Warehouse(run_dir(spark, job))
     request = slice_range(raw, seasons, weeks)
-    load_player_lines(spark, raw, wh, request)
+    load_player_lines(spark, raw, wh, request.slices)
     build_marts(spark, wh, request.slices)
     return wh
 
@@ -75,7 +75,7 @@ def quarantine_unmatched_lines(
     """Load player lines and return the quarantined lines the rollup drops."""
     raw = Inputs(spark, folder).raw_player_stats()
     wh = Warehouse(run_dir(spark, "player-lines"))
-    load_player_lines(spark, raw, wh, slice_range(raw, seasons, weeks))
+    load_player_lines(spark, raw, wh, slice_range(raw, seasons, weeks).slices)
     return wh.unmatched_lines.read(spark)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,29 +75,44 @@ def _slices_frame(spark: SparkSession, slices: Sequence[tuple[int, int]]) -> Dat
 # --- one layer each ---------------------------------------------------------------
 
 
-def load_player_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, request: SliceRange) -> None:
+def _weeks(slices: Sequence[tuple[int, int]]) -> tuple[set[int], tuple[int, int]]:
+    """The seasons of some slices and the week range that covers them, to prune what is read."""
+    weeks = [week for _, week in slices]
+    return {season for season, _ in slices}, (min(weeks, default=1), max(weeks, default=1))
+
+
+def load_player_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
     """Conform raw lines of the requested slices into the player table and quarantine."""
-    lines = conform_player_lines(raw, request.seasons, (request.first_week, request.last_week))
-    replace_slices(spark, wh.player_lines, lines, request.slices)
-    stored = wh.player_lines.read(spark).where(slice_filter(["season", "week"], request.slices))
-    replace_slices(spark, wh.unmatched_lines, unmatched_lines(stored), request.slices)
+    chosen = slice_filter(["season", "week"], slices)
+    replace_slices(spark, wh.player_lines, conform_player_lines(raw, *_weeks(slices)).where(chosen), slices)
+    replace_slices(spark, wh.unmatched_lines, unmatched_lines(wh.player_lines.read(spark).where(chosen)), slices)
 
 
-def load_games(spark: SparkSession, raw_schedule: DataFrame, wh: Warehouse, request: SliceRange) -> None:
+def load_games(spark: SparkSession, raw_schedule: DataFrame, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
     """Conform the fixtures of the requested slices into the games table."""
-    games = conform_schedule(raw_schedule, request.seasons, (request.first_week, request.last_week))
-    replace_slices(spark, wh.games, games, request.slices)
+    games = conform_schedule(raw_schedule, *_weeks(slices)).where(slice_filter(["season", "week"], slices))
+    replace_slices(spark, wh.games, games, slices)
 
 
-def build_marts(spark: SparkSession, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
-    """Team-week sums and insights of the given slices, from the stored player lines."""
-    chosen = slice_filter(["season", "week"], slices)
-    lines = wh.player_lines.read(spark).where(chosen)
+def build_team_weeks(spark: SparkSession, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
+    """Team-week sums of the given slices, from the stored player lines."""
+    lines = wh.player_lines.read(spark).where(slice_filter(["season", "week"], slices))
     replace_slices(spark, wh.team_weeks, team_week_metrics(lines), slices)
-    metrics = wh.team_weeks.read(spark).where(chosen)
+
+
+def build_insights(spark: SparkSession, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
+    """Insights of the given slices, from the stored team-weeks and player lines."""
+    chosen = slice_filter(["season", "week"], slices)
+    metrics, lines = wh.team_weeks.read(spark).where(chosen), wh.player_lines.read(spark).where(chosen)
     replace_slices(spark, wh.insights, with_shares(metrics, leaders(lines)), slices)
 
 
+def build_marts(spark: SparkSession, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
+    """Team-week sums and insights of the given slices, from the stored player lines."""
+    build_team_weeks(spark, wh, slices)
+    build_insights(spark, wh, slices)
+
+
 def refresh_volatility(spark: SparkSession, wh: Warehouse, seasons: Iterable[int]) -> None:
     """Recompute whole seasons of rolling deviation from the stored team-weeks."""
     seasons = sorted(set(int(s) for s in seasons))
@@ -151,8 +167,8 @@ def refresh_week_range(
     """
     request = slice_range(raw_stats, seasons, weeks)
     if raw_schedule is not None:
-        load_games(spark, raw_schedule, wh, request)
-    load_player_lines(spark, raw_stats, wh, request)
+        load_games(spark, raw_schedule, wh, request.slices)
+    load_player_lines(spark, raw_stats, wh, request.slices)
     build_marts(spark, wh, request.slices)
     refresh_volatility(spark, wh, request.seasons)
     return write_reports(spark, wh, request.slices)
@@ -221,42 +237,63 @@ def slice_status(spark: SparkSession, wh: Warehouse) -> DataFrame:
     )
 
 
+def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``keys`` that one side holds more often than the other."""
+    signed = left.select(*keys, F.lit(1).alias("_n")).union(right.select(*keys, F.lit(-1).alias("_n")))
+    return signed.groupBy(*keys).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+
+
+def _slice_keys(df: DataFrame) -> list[tuple[int, int]]:
+    return sorted((r.season, r.week) for r in df.select("season", "week").distinct().collect())
+
+
 def unfinished_slices(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
-    """Slices whose team-weeks have no insights or no rolling deviation rows."""
-    status = slice_status(spark, wh)
-    broken = status.where(
-        (F.col("team_week_rows") > 0) & ((F.col("insight_rows") == 0) | (F.col("volatility_rows") == 0))
-    )
-    return sorted((r.season, r.week) for r in broken.select("season", "week").collect())
+    """Slices whose stored tables disagree, as a run that stopped between two writes leaves them.
+
+    Team-weeks must have the totals of the stored player lines, where the slice has any; insights the
+    matchups and totals of the team-weeks; and volatility a row for each team-week.
+    """
+    team_weeks, lines = wh.team_weeks.read(spark), wh.player_lines.read(spark)
+    loaded = F.broadcast(lines.select("season", "week").distinct())
+    totals = ["season", "week", "team", "opponent", "team_total_yards"]
+    found = [
+        _differing(team_weeks.join(loaded, ["season", "week"], "left_semi"), team_week_metrics(lines), totals),
+        _differing(team_weeks, wh.insights.read(spark), totals),
+        _differing(team_weeks, wh.volatility.read(spark), ["season", "week", "team"]),
+    ]
+    return _slice_keys(reduce(DataFrame.union, (rows.select("season", "week") for rows in found)))
+
+
+def outdated_seasons(spark: SparkSession, wh: Warehouse) -> tuple[int, ...]:
+    """Seasons whose stored rolling deviation is not that of the stored team-weeks, to a millionth of a yard."""
+    rounded = lambda df: df.withColumn("deviation", F.round("rolling_std_total_yards", 6))
+    computed = rounded(rolling_deviation(wh.team_weeks.read(spark)))
+    return present_seasons(_differing(computed, rounded(wh.volatility.read(spark)), ["season", "week", "team", "deviation"]))
 
 
 def resume_after_stop(
     spark: SparkSession, raw_stats: DataFrame, wh: Warehouse, raw_schedule: DataFrame | None = None
 ) -> list[tuple[int, int]]:
-    """Rerun the load of every slice a stopped run left half-written.
+    """Finish the load of every slice whose stored tables disagree, so that they agree again.
 
-    Such a slice has team-weeks but lacks insights or volatility.  Its load is
-    rerun from the raw feed (player lines, team-weeks, insights), its seasons'
-    rolling deviation is recomputed and its report rewritten, after which all
-    tables agree again.  Returns the repaired slices.
+    Slices that the feed still delivers are loaded anew, all in one pass.  Others, such as past seasons
+    or weeks beyond the regular season, are rebuilt from what is stored of them.  Outdated rolling
+    deviations are recomputed.  Returns the repaired slices.
     """
     broken = unfinished_slices(spark, wh)
-    for season in sorted({s for s, _ in broken}):
-        weeks = sorted(w for s, w in broken if s == season)
-        # One request per contiguous run of weeks.
-        runs, start = [], weeks[0]
-        for prev, cur in zip(weeks, weeks[1:] + [None]):
-            if cur != prev + 1:
-                runs.append((start, prev))
-                start = cur
-        for first, last in runs:
-            request = SliceRange((season,), first, last)
+    if broken:
+        chosen = slice_filter(["season", "week"], broken)
+        delivered = _slice_keys(conform_player_lines(raw_stats, {season for season, _ in broken}).where(chosen))
+        if delivered:
             if raw_schedule is not None:
-                load_games(spark, raw_schedule, wh, request)
-            load_player_lines(spark, raw_stats, wh, request)
-            build_marts(spark, wh, request.slices)
+                load_games(spark, raw_schedule, wh, delivered)
+            load_player_lines(spark, raw_stats, wh, delivered)
+        if with_lines := _slice_keys(wh.player_lines.read(spark).where(chosen)):
+            build_team_weeks(spark, wh, with_lines)
+        build_insights(spark, wh, broken)
+    if seasons := outdated_seasons(spark, wh):
+        refresh_volatility(spark, wh, seasons)
     if broken:
-        refresh_volatility(spark, wh, {s for s, _ in broken})
         write_reports(spark, wh, broken)
     return broken
 

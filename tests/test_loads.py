@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from slicewise.operators.rankings import rank_one_slice
 from slicewise.operators.requests import validate_requests
 from slicewise.plans import loads
-from slicewise.plans.store import clear_partitions, replace_seasons
+from slicewise.plans.store import clear_partitions, replace_seasons, replace_slices
 from slicewise.plans.warehouse import Warehouse
 from tests.example import raw_lines
 
@@ -116,6 +117,33 @@ def test_resume_after_stop_repairs_half_written_slices(spark, scratch):
     assert _snapshot(spark, wh) == complete
 
 
+@pytest.mark.parametrize("stop", ["load_player_lines", "build_team_weeks", "build_insights"])
+def test_resume_after_any_table_write_equals_an_unbroken_run(spark, scratch, stop):
+    old, new = raw_lines(spark).withColumn("passing_yards", F.lit("7")), raw_lines(spark)
+    wh, unbroken = Warehouse(f"{scratch}/stopped"), Warehouse(f"{scratch}/unbroken")
+    for warehouse in (wh, unbroken):
+        loads.refresh_week_range(spark, old, None, warehouse, [2030], (1, 5))
+    loads.refresh_week_range(spark, new, None, unbroken, [2030], (2, 2))
+    loads.load_player_lines(spark, new, wh, [(2030, 2)])
+    if stop != "load_player_lines":
+        loads.build_team_weeks(spark, wh, [(2030, 2)])
+    if stop == "build_insights":
+        loads.build_insights(spark, wh, [(2030, 2)])
+    loads.resume_after_stop(spark, new, wh)
+    assert _snapshot(spark, wh) == _snapshot(spark, unbroken)
+
+
+def test_resume_repairs_slices_that_the_feed_no_longer_delivers(spark, scratch):
+    raw, wh = raw_lines(spark), Warehouse(scratch)
+    loads.refresh_week_range(spark, raw, None, wh, [2030], (1, 5))
+    late = wh.team_weeks.read(spark).where("week = 4").withColumn("week", F.lit(20))
+    replace_slices(spark, wh.team_weeks, late, [(2030, 20)])
+    kept = wh.team_weeks.read(spark).count()
+    assert loads.resume_after_stop(spark, raw, wh) == [(2030, 20)]
+    assert wh.team_weeks.read(spark).count() == wh.insights.read(spark).count() == kept
+    assert loads.unfinished_slices(spark, wh) == []
+
+
 def _requests(spark, rows):
     # Made-up load requests: (season, week, weeks) in request order.
     base = dt.datetime(2031, 12, 1)
