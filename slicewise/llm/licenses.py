@@ -1,8 +1,9 @@
 """Licence recognition by sentence rules.
 
-A text is cut into sentences, each is normalised, and known licence sentences become identifiers.
-A licence is recognised where its identifiers follow each other in the order of its rule; ordinary
-sentences between them do not matter, since notices are often wrapped in comments or other text.
+Known licence sentences become identifiers wherever their words follow each other in a text: line
+breaks, comment marks, punctuation and unpunctuated headings around them do not matter.  A licence is
+recognised where its identifiers follow each other in the order of its rule; ordinary sentences
+between them do not matter, since notices are often mixed with other text.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-#: Licence sentences by identifier.  "#" stands for a number such as a version or year.
+#: Licence sentences by identifier.
 SENTENCES = {
     "mit-notice": "released under the mit license",
     "mit-notice-2": "licensed under the mit license",
@@ -53,41 +55,39 @@ RULES = (
 
 LICENSES = "array<struct<license:string,start:int,end:int>>"
 
-_SENTENCE_END = re.compile(r"[.!?:](?=\s|$)")
 _WORDS = re.compile(r"[^\W_]+")
-#: Every known sentence holds one of these words; a text without them is done at once.
-_CUE = re.compile(r"licen[sc]e|software|copyright|redistribution|rights reserved", re.IGNORECASE)
 
 
-def normalise(sentence: str) -> str:
+def normalise(text: str) -> str:
     """Lower-case words joined by single spaces, without punctuation."""
-    return " ".join(_WORDS.findall(sentence.lower()))
+    return " ".join(_WORDS.findall(text)).lower().replace("licence", "license")
 
 
 @lru_cache(maxsize=1)
-def _identifiers() -> dict[str, str]:
-    return {text: identifier for identifier, text in SENTENCES.items()}
+def _known() -> ahocorasick.Automaton:
+    """Finds known sentences, between spaces, with their identifiers."""
+    automaton = ahocorasick.Automaton()
+    for identifier, sentence in SENTENCES.items():
+        automaton.add_word(f" {sentence} ", (len(sentence) + 1, sentence.count(" "), identifier))
+    automaton.make_automaton()
+    return automaton
 
 
 def sentences_in_text(text: str) -> list[tuple[str, int, int]]:
-    """Known licence sentences with their offsets, in order.
-
-    A sentence may run over several lines, or be one line of a longer stretch without full stops.
-    """
-    if not _CUE.search(text):
+    """Known licence sentences with their offsets, in order; of overlapping ones the first, then longest."""
+    words = f" {normalise(text)} "
+    hits = sorted((end - length, -length, more, identifier) for end, (length, more, identifier) in _known().iter(words))
+    if not hits:
         return []
+    places = [match.span() for match in _WORDS.finditer(text)]
     found: list[tuple[str, int, int]] = []
-    known, start = _identifiers(), 0
-    for end in (*(match.end() for match in _SENTENCE_END.finditer(text)), len(text)):
-        sentence = text[start:end]
-        if identifier := known.get(normalise(sentence)):
-            found.append((identifier, end - len(sentence.lstrip()), end))
-        elif "\n" in sentence:
-            for line in sentence.splitlines(keepends=True):
-                if identifier := known.get(normalise(line)):
-                    found.append((identifier, start, start + len(line.rstrip())))
-                start += len(line)
-        start = end
+    free = counted = word = 0
+    for start, length, more, identifier in hits:
+        if start >= free:
+            word += words.count(" ", counted, start)
+            free, counted = start - length, start
+            end = places[word + more][1]
+            found.append((identifier, places[word][0], end + (text[end : end + 1] in tuple(".!?:"))))
     return found
 
 

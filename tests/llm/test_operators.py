@@ -171,6 +171,55 @@ def test_licences_follow_their_rules():
     assert licenses_in_text("") == []
 
 
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at"""
+
+GNU_HEADER = """{} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+# The copyright holders are made up for the test.
+@pytest.mark.parametrize(
+    ("heading", "notice", "license"),
+    [
+        ("MIT License\n\nCopyright (c) 2020 Jane Doe\n\n", MIT_GRANT, "MIT"),
+        ("Copyright 2020 Jane Doe\n", MIT_GRANT, "MIT"),
+        ("# Copyright 2020 Jane Doe\n#\n# ", APACHE_HEADER, "Apache-2.0"),
+        ("Copyright (C) 2020 Jane Doe\n\n", GNU_HEADER.format("This program", "General Public License", 3), "GPL-3.0"),
+    ],
+)
+def test_standard_headers_are_found_below_their_copyright_lines(heading, notice, license):
+    text = f"{heading}{notice}\n\nTHE SOFTWARE IS PROVIDED \"AS IS\""
+    assert licenses_in_text(text) == [(license, len(heading), len(heading + notice))]
+
+
 def test_archives_give_every_page_back(spark):
     long = "é" * 700
     pages = [(1, "http://a.example.org/x", long), (2, "http://b.example.org/", long), (3, None, None), (4, "bad url", "same"), (5, "bad url", "same"), (9, "http://a.example.org/x", long)]
