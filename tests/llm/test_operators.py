@@ -220,6 +220,34 @@ def test_standard_headers_are_found_below_their_copyright_lines(heading, notice,
     assert licenses_in_text(text) == [(license, len(heading), len(heading + notice))]
 
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        (BSD_2, "BSD-2-Clause"),
+        (BSD_3, "BSD-3-Clause"),
+        (ISC, "ISC"),
+        (GNU_HEADER.format("This program", "General Public License", 2), "GPL-2.0"),
+        (GNU_HEADER.format("This library", "Lesser General Public License", 2.1), "LGPL-2.1"),
+        (GNU_HEADER.format("Example", "Affero General Public License", 3), "AGPL-3.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", "MPL-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("Distributed under the terms of the GNU GPL v3.", "GPL-3.0"),
+    ],
+)
+def test_common_licences_are_told_apart_and_override_reserved_rights(text, license):
+    found = licenses_in_text(f"Copyright (c) 2020, Jane Doe\nAll rights reserved.\n\n{text}\n\nTHIS SOFTWARE")
+    assert [name for name, _, _ in found] == [license]
+
+
+def test_reserved_rights_and_denied_licences():
+    assert [name for name, _, _ in licenses_in_text("Not released under the MIT License. All rights reserved.")] == ["Proprietary"]
+
+
 def test_archives_give_every_page_back(spark):
     long = "é" * 700
     pages = [(1, "http://a.example.org/x", long), (2, "http://b.example.org/", long), (3, None, None), (4, "bad url", "same"), (5, "bad url", "same"), (9, "http://a.example.org/x", long)]
