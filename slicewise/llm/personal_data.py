@@ -33,6 +33,18 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@]+")
 IBAN = re.compile(r"[\s:.#]{0,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})\b")
 
+#: Characters of an IBAN by country code.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
@@ -54,6 +66,19 @@ def passes_mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def account_length(text: str) -> int:
+    """Length of the IBAN that opens a text of capitals, digits and single spaces; 0 if there is none.
+
+    Words after the account look like more of it, so it may end at any space.  Its country tells its
+    length; without a known country the longest end with right check digits is taken.
+    """
+    while len(account := text.replace(" ", "")) >= 15:
+        if ACCOUNT_LENGTHS.get(account[:2], len(account)) == len(account) and passes_mod_97(account):
+            return len(text)
+        text = text.rpartition(" ")[0]
+    return 0
+
+
 def find_in_text(text: str) -> list[Span]:
     """All findings of one text, by start and kind."""
     spans: list[Span] = []
@@ -77,8 +102,8 @@ def find_in_text(text: str) -> list[Span]:
             if match := LOGIN.match(text, last + 1):
                 spans.append(("login", last + 1 - len(anchor), match.end()))
         elif anchor in ACCOUNT_CUES:
-            if (match := IBAN.match(text, last + 1)) and passes_mod_97(match[1].replace(" ", "")):
-                spans.append(("iban", match.start(1), match.end(1)))
+            if (match := IBAN.match(text, last + 1)) and (length := account_length(match[1])):
+                spans.append(("iban", match.start(1), match.start(1) + length))
         else:
             if last >= ip_free:
                 if match := IP.match(text, last):

@@ -108,6 +108,16 @@ def test_personal_data_is_expanded_and_validated():
     assert find_personal("") == [] and find_personal("@" * 5000 + "1" * 5000) == []
 
 
+@pytest.mark.parametrize("after", ["", ".", " BIC: COBADEFFXXX", " 500 EUR", " AND 12 MORE WORDS", " Bank"])
+@pytest.mark.parametrize("account", ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"])
+def test_accounts_end_before_the_words_after_them(account, after):
+    # The usual example accounts, which belong to nobody.
+    text = f"IBAN: {account}{after}"
+    assert [text[a:b] for kind, a, b in find_personal(text) if kind == "iban"] == [account]
+    wrong = text.replace("9", "8", 1)
+    assert not [kind for kind, _, _ in find_personal(wrong) if kind == "iban"]
+
+
 def test_redaction_names_what_it_removes(spark):
     rows = documents(spark, ["write to é.a@b.org now", None, "nothing"])
     got = rows.select(redact(F.col("text"), find_personal_data(F.col("text"))).alias("t"), "doc_id").orderBy("doc_id").collect()
