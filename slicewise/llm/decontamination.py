@@ -3,8 +3,8 @@
 The benchmark becomes a BM25 inverted index; every passage of every document is a query against it.
 Scores are shares of the score that an item's own text would get, so one threshold fits items of any
 length.  Block-max WAND skips blocks of items, then items, that cannot reach the threshold.  What is retrieved is
-verified: the passage must hold most words of both the item's question and its answer, its last
-sentence.
+verified: a window of the passage, sized to the item, must hold most words of both the item's question
+and its answer, its last sentence.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ THRESHOLD = 0.6
 #: Share of the words of the question, and of the answer, that a leak must hold.
 OVERLAP = 0.8
 
+#: Words of the window that must hold a leak, as a multiple of the item's: leaks may have words put in.
+WINDOW = 2
+
 #: Passages of a text that are compared with the block maxima at once.
 PASSAGES = 256
 
@@ -50,6 +53,28 @@ def words_of(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
+def best_window(words: list[str], question: Counter, answer: Counter) -> tuple[float, float]:
+    """Shares of the question's and the answer's words in the window of a passage that holds most of both."""
+    sides = (question, answer)
+    totals = [side.total() for side in sides]
+    size = WINDOW * sum(totals)
+    places = [(at, word) for at, word in enumerate(words) if word in question or word in answer]
+    held, inside, first, best = Counter(), [0, 0], 0, (0.0, 0.0)
+    for at, word in places:
+        held[word] += 1
+        for i, side in enumerate(sides):
+            inside[i] += held[word] <= side[word]
+        while places[first][0] <= at - size:
+            gone = places[first][1]
+            for i, side in enumerate(sides):
+                inside[i] -= held[gone] <= side[gone]
+            held[gone] -= 1
+            first += 1
+        shares = tuple(n / total if total else 1.0 for n, total in zip(inside, totals))
+        best = max(best, shares, key=lambda x: (min(x), sum(x)))
+    return best
+
+
 class BenchmarkIndex:
     """Posting lists with block maxima over the items of a benchmark."""
 
@@ -148,8 +173,13 @@ class BenchmarkIndex:
                 span = slice(passage * self.step, (passage + 2) * self.step)
                 held = Counter(part[span])
                 for item, score in self.search([t for t in np.unique(terms[span]).tolist() if t >= 0], block):
-                    question, answer = ((side & held).total() / side.total() if side else 1.0 for side in self.parts[item])
-                    if min(question, answer) >= OVERLAP and score > found.get(item, (0, 0.0))[1]:
+                    if score <= found.get(item, (0, 0.0))[1]:
+                        continue
+                    # What the whole passage lacks, no window of it holds.
+                    if any((side & held).total() < OVERLAP * side.total() for side in self.parts[item]):
+                        continue
+                    question, answer = best_window(part[span], *self.parts[item])
+                    if min(question, answer) >= OVERLAP:
                         found[item] = (item, score, question, answer)
         return list(found.values())
 

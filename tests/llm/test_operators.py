@@ -132,6 +132,16 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert find_leaks(documents(spark, texts), benchmark.where("item_id > 97")).count() == 0
 
 
+def test_a_long_item_does_not_make_scattered_words_a_leak(spark):
+    short = "the house of the river is in the old town. it is by the sea."
+    benchmark = spark.createDataFrame([(0, short), (1, " ".join(words(300, 2000)) + ".")], "item_id long, text string")
+    scattered = words(301, 3000)
+    for at, word in enumerate(re.findall(r"\w+", short)):
+        scattered[at * 200] = word
+    texts = [" ".join(scattered), " ".join([*scattered, short, *words(302, 500)]), "so " + short.replace("old", "very old")]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()} == {(1, 0), (2, 0)}
+
+
 def shingle_set(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
