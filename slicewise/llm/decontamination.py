@@ -13,15 +13,19 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from slicewise.llm.workspace import stored
+
 K1, B = 1.2, 0.75
 
 #: Share of an item's own BM25 score from which a passage is looked at closely.
@@ -37,7 +41,7 @@ WINDOW = 2
 PASSAGES = 256
 
 #: Items per index.  Larger benchmarks are searched in several passes, so that an index stays small
-#: enough to send to every executor.
+#: enough to send to every executor; scores do not depend on it.
 INDEX_ITEMS = 20_000
 
 #: Items per block.
@@ -53,6 +57,23 @@ def words_of(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
+class Statistics(NamedTuple):
+    """What scores and passages need to know of a whole benchmark."""
+
+    items: int
+    #: Mean and largest number of words of an item.
+    mean: float
+    longest: int
+    #: Items that hold a word, for the words of the items to index at least.
+    frequency: dict[str, int]
+
+
+def statistics_of(items: list[list[str]]) -> Statistics:
+    lengths = [len(words) for words in items]
+    frequency = Counter(word for words in items for word in set(words))
+    return Statistics(len(items), sum(lengths) / max(len(items), 1), max(lengths, default=0), frequency)
+
+
 def best_window(words: list[str], question: Counter, answer: Counter) -> tuple[float, float]:
     """Shares of the question's and the answer's words in the window of a passage that holds most of both."""
     sides = (question, answer)
@@ -76,23 +97,25 @@ def best_window(words: list[str], question: Counter, answer: Counter) -> tuple[f
 
 
 class BenchmarkIndex:
-    """Posting lists with block maxima over the items of a benchmark."""
+    """Posting lists with block maxima over the items of a benchmark, or over a share of them.
+
+    A share needs the statistics of the whole benchmark, so that its scores are those of one index.
+    """
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], statistics: Statistics | None = None):
         items = [words_of(text) for text in texts]
+        count, mean, longest, frequency = statistics or statistics_of(items)
         self.parts = []
         for text, words in zip(texts, items):
             answer = words_of(_SENTENCES.split(text.strip())[-1])
             self.parts.append((Counter(words[: len(words) - len(answer)]), Counter(answer)))
         #: Passages overlap by the longest item, so that each item lies whole in one of them.
-        self.step = max([32, *map(len, items)])
-        frequency = Counter(word for words in items for word in set(words))
-        mean = sum(map(len, items)) / max(len(items), 1)
+        self.step = max(32, longest)
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for item, words in enumerate(items):
             norm = K1 * (1 - B + B * len(words) / mean) if words else 1
             impacts = {
-                word: math.log(1 + (len(items) - frequency[word] + 0.5) / (frequency[word] + 0.5)) * n * (K1 + 1) / (n + norm)
+                word: math.log(1 + (count - frequency[word] + 0.5) / (frequency[word] + 0.5)) * n * (K1 + 1) / (n + norm)
                 for word, n in Counter(words).items()
             }
             whole = sum(impacts.values())
@@ -192,13 +215,38 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     passes = max(1, math.ceil(items.count() / INDEX_ITEMS))
+    if passes == 1:
+        return _find(documents, items, None, id, text)
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    return reduce(DataFrame.union, (_find(documents, items.where(share == i), id, text) for i in range(passes)))
+    statistics = _statistics_by_share(items, share)
+    return reduce(DataFrame.union, (_find(documents, items.where(share == i), statistics(i), id, text) for i in range(passes)))
+
+
+def _statistics_by_share(items: DataFrame, share: Column) -> Callable[[int], Statistics]:
+    """Statistics of the whole benchmark, with the frequencies of the words in one share of it."""
+
+    @arrow_udf("struct<length:int,words:array<string>>")
+    def measured(texts: pa.Array) -> pa.Array:
+        rows = [words_of(text.as_py()) for text in texts]
+        kind = pa.struct([("length", pa.int32()), ("words", pa.list_(pa.string()))])
+        return pa.array([{"length": len(words), "words": sorted(set(words))} for words in rows], kind)
+
+    counted = stored(items.select(share.alias("share"), measured("text").alias("item")).select("share", "item.*").where("length > 0"), "benchmark")
+    total = counted.agg(F.count("*").alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    words = counted.select("share", F.explode("words").alias("word")).groupBy("word")
+    frequency = words.agg(F.count("*").alias("items"), F.collect_set("share").alias("shares"))
+    by_share = stored(frequency.select(F.explode("shares").alias("share"), "word", "items"), "benchmark-words")
+
+    def of(i: int) -> Statistics:
+        rows = by_share.where(F.col("share") == i).select("word", "items").collect()
+        return Statistics(total["items"], total["mean"] or 0.0, total["longest"] or 0, dict(rows))
+
+    return of
 
 
-def _find(documents: DataFrame, items: DataFrame, id: str, text: str) -> DataFrame:
+def _find(documents: DataFrame, items: DataFrame, statistics: Statistics | None, id: str, text: str) -> DataFrame:
     rows = [row for row in items.orderBy("item_id", "text").collect() if words_of(row.text)]
-    index = documents.sparkSession.sparkContext.broadcast(BenchmarkIndex([row.text for row in rows]))
+    index = documents.sparkSession.sparkContext.broadcast(BenchmarkIndex([row.text for row in rows], statistics))
 
     @arrow_udf(LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from slicewise.llm import similarity_join
+from slicewise.llm import decontamination, similarity_join
 from slicewise.llm.bpe import SPLIT_PATTERN, BytePairEncoder, Tokenizer, read_ranks
 from slicewise.llm.components import components
 from slicewise.llm.conversations import format_conversations
@@ -142,6 +142,21 @@ def test_a_long_item_does_not_make_scattered_words_a_leak(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()} == {(1, 0), (2, 0)}
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = [" ".join(["common"] * (i % 3) + words(i, 10 + 4 * i)) + ". " + " ".join(words(i + 50, 6)) + "." for i in range(12)]
+    benchmark = spark.createDataFrame([*enumerate(items), (98, ""), (99, None)], "item_id long, text string")
+    texts = [" ".join([*words(400 + i, 90), *item.split()[2:], *words(500 + i, 50)]) for i, item in enumerate(items)]
+
+    def found():
+        return {(r.doc_id, r.item_id): (r.score, r.question_overlap, r.answer_overlap) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 5)
+    shared = found()
+    assert len(whole) >= 10 and shared.keys() == whole.keys()
+    assert all(shared[key] == pytest.approx(whole[key]) for key in whole)
+
+
 def shingle_set(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
