@@ -11,18 +11,24 @@ from slicewise.llm import personal_data, secret_scan
 from slicewise.llm.bpe import Tokenizer
 from slicewise.llm.conversations import format_conversations
 from slicewise.llm.decontamination import find_leaks
+from slicewise.llm.divergence import TermShares
 from slicewise.llm.fingerprints import fingerprint, followers, likeness
 from slicewise.llm.licenses import find_licenses
 from slicewise.llm.personal_data import find_personal_data
 from slicewise.llm.quality import THRESHOLD, QualityModel, fit, statistics
 from slicewise.llm.secret_scan import BlobLedger, scan_versions
+from slicewise.llm.simhash import near_duplicates
 from slicewise.llm.similarity_join import similar_groups
 from slicewise.llm.spans import count_kind, of_kinds, span_text
 from slicewise.llm.web_archive import CaptureIndex, read_records, url_key, write_archives
+from slicewise.llm.whitening import fit_whitening, fixed_point, is_usable
 from slicewise.llm.workspace import new_folder, ship_package, stored
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+#: Terms reported for each source, at most.
+TYPICAL_TERMS = 50
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_package(spark)
@@ -160,3 +166,42 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read.join(sizes, "refers_to", "left").select(
         "page_id", F.coalesce("referred_bytes", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding in up to eight whitened components, one row each.
+
+    Embeddings that are NULL or hold NULL or non-finite entries are left out.  ``deviation`` is NULL
+    where it exceeds a long, ``whitened`` where a component has no variance.
+    """
+    vectors = _table(spark, folder, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = vectors.select("vec_id", fixed_point(F.col("embedding")).alias("vector"))
+    model = fit_whitening(vectors.select("vector"))
+    if model is None:
+        kinds = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], kinds)
+    explained = F.array(*(F.lit(float(v / model.total_variance) if model.total_variance else None) for v in model.variances))
+    projected = vectors.select("vec_id", model.deviation(F.col("vector")).try_cast("bigint").alias("deviation"), model.whitened(F.col("vector")).alias("components"))
+    return projected.select("vec_id", "deviation", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(vectors.select("vector"))).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source diverges from every other of its language, and the terms that are typical of it."""
+    shares = TermShares(_table(spark, folder, "documents"))
+    pairs = shares.divergences().withColumn("part", F.lit("pair"))
+    terms = shares.typical_terms(TYPICAL_TERMS).withColumn("part", F.lit("term"))
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the group of near duplicates it belongs to."""
+    found = near_duplicates(_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
