@@ -112,6 +112,9 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "attribution noncommercial noderivatives",
 }
 
+#: Characters after "under either of ..." within which another licence's name is a second choice.
+CHOICE_CHARACTERS = 200
+
 LICENSES = "array<struct<license:string,start:int,end:int>>"
 
 _WORDS = re.compile(r"[^\W_]+")
@@ -123,7 +126,10 @@ def normalise(text: str) -> str:
 
 
 def _notices() -> dict[str, str]:
-    """Sentences that name a licence, each with the licence."""
+    """Sentences that name a licence, each with the licence.
+
+    "either:" marks the first licence of a choice and "name:" a bare name, which counts only within a choice.
+    """
     named = [(name, license) for license, names in NAMES.items() for name in names]
     notices = {}
     for short, kind, versions in GNU:
@@ -150,6 +156,14 @@ def _notices() -> dict[str, str]:
     for (name, license), verb, article in product(named, ("licensed", "released", "distributed", "available"), ("", "the ", "a ", "the terms of the ")):
         notice = f"{verb} under {article}{name}"
         notices |= {notice: license, f"this work is {notice}": license, f"not {notice}": "denied"}
+        notices |= {f"{verb} under either of {article}{name}": f"either:{license}", f"{verb} under either {article}{name}": f"either:{license}"}
+    for name, license in named:
+        notices |= {f"under the terms of the {name}": license, f"not under the terms of the {name}": "denied", name: f"name:{license}"}
+    for license in {license for _, license in named}:
+        tag = normalise(license)
+        notices |= {f"or {tag}": f"name:{license}", f"{tag} licensed": license, f"not {tag} licensed": "denied"}
+        for label, ending in product(("spdx license identifier", "license"), ("", " only", " or later")):
+            notices[f"{label} {tag}{ending}"] = license
     return notices
 
 
@@ -165,7 +179,7 @@ def _known() -> ahocorasick.Automaton:
 
 @lru_cache(maxsize=1)
 def _rules() -> dict[tuple[str, ...], str]:
-    return {(license,): license for license in _notices().values() if license != "denied"} | {rule: license for license, rule in RULES}
+    return {(license,): license for license in _notices().values() if license != "denied" and ":" not in license} | {rule: license for license, rule in RULES}
 
 
 def sentences_in_text(text: str) -> list[tuple[str, int, int]]:
@@ -189,13 +203,20 @@ def sentences_in_text(text: str) -> list[tuple[str, int, int]]:
 def licenses_in_text(text: str) -> list[tuple[str, int, int]]:
     """Licences recognised in a text, with the extent of their sentences, in order.
 
-    A sentence serves one licence only; at each sentence the longest rule that fits is taken.
+    A sentence serves one licence only; at each sentence the longest rule that fits is taken.  Of a
+    choice ("under either of") every licence is returned.
     Reserved rights are proprietary only where no licence follows that grants some of them.
     """
     sentences, rules = sentences_in_text(text), _rules()
     found: list[tuple[str, int, int]] = []
-    at = 0
+    at = choice_end = 0
     while at < len(sentences):
+        kind, _, license = sentences[at][0].partition(":")
+        if kind == "either" or kind == "name" and sentences[at][1] < choice_end:
+            found.append((license, *sentences[at][1:]))
+            choice_end = sentences[at][2] + CHOICE_CHARACTERS
+            at += 1
+            continue
         names = tuple(identifier for identifier, _, _ in sentences[at : at + 8])
         length = next((n for n in range(len(names), 0, -1) if names[:n] in rules), 0)
         if length:
