@@ -53,10 +53,13 @@ class BlobLedger:
         self.spark, self.path = spark, path
 
     def read(self) -> DataFrame:
-        """Scanned blobs of the current rules: ``blob`` and ``spans``."""
+        """Scanned blobs of the current rules, once each: ``blob`` and ``spans``.
+
+        Runs at the same time may both scan a blob; their findings are equal.
+        """
         schema = f"blob string, spans {SPANS}"
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/rules={RULES_VERSION}/*")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/rules={RULES_VERSION}/*").dropDuplicates(["blob"])
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -68,7 +71,8 @@ class BlobLedger:
         Every run appends a folder of its own, so a stopped run leaves nothing half-written: its
         folder has no rows until it commits, and the next run scans the same blobs again.
         """
-        unseen = contents.join(self.read().select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
+        # Copies of a blob go first, already where they are read, so that many of them never meet in one task.
+        unseen = contents.dropDuplicates(["blob"]).join(self.read().select("blob"), "blob", "left_anti")
         unseen.select("blob", find_spans(find_in_text, F.col("text")).alias("spans")).write.parquet(
             f"{self.path}/rules={RULES_VERSION}/run={uuid.uuid4().hex}"
         )
