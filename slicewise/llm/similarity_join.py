@@ -144,7 +144,8 @@ def _prefix_lengths(postings: DataFrame) -> DataFrame:
         frequent = F.size(F.filter("places", lambda at: at < end))
         return F.struct((matches - frequent).alias("needed"), matches.alias("matches"), end.alias("end"), frequent.alias("frequent"))
 
-    longest = F.least(_extension(size) + 1, needed_overlap(size))
+    # No document asks for more matches than the longest prefix of its smallest possible partner holds.
+    longest = F.least(_extension(needed_overlap(size)) + 1, needed_overlap(size))
     best = F.array_max(F.transform(F.sequence(F.lit(1).cast("bigint"), longest), option))
     return places.withColumn("best", best).select(
         "id", F.when(F.col("best.needed") > 0, F.col("best.matches")).alias("matches"), "best.needed",
