@@ -11,11 +11,13 @@ A NULL or empty text has no findings.  Matches of one kind never overlap; differ
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from slicewise.llm.spans import Span, ordered, find_spans
 
@@ -132,22 +134,25 @@ def find_personal_data(text: Column) -> Column:
     return find_spans(find_in_text, text)
 
 
+def redact_text(text: str, spans: Iterable[Span]) -> str:
+    """The text with each span replaced by its kind in angle brackets; see ``redact``."""
+    pieces, upto = [], 0
+    for kind, start, end in spans:
+        if start >= upto:
+            pieces += text[upto:start], f"<{kind.upper()}>"
+        upto = max(upto, end)
+    return "".join([*pieces, text[upto:]])
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets.
 
     Of overlapping spans the first is named and all are removed.  A NULL text stays NULL.
     """
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
-
-    def put(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
-        label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.when(span["start"] < done["upto"], done["text"]).otherwise(F.concat(done["text"], kept, label)).alias("text"),
-            F.greatest(done["upto"], span["end"]).alias("upto"),
-        )
 
-    def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(text, done["upto"] + 1, F.length(text)))
+    @arrow_udf("string")
+    def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = ((text.as_py(), row.as_py() or ()) for text, row in zip(texts, found))
+        return pa.array((text and redact_text(text, (tuple(span.values()) for span in row)) for text, row in rows), pa.string())
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, put, rest)).otherwise(text)
+    return redacted(text, spans)
