@@ -13,9 +13,9 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
-from itertools import accumulate, repeat
+from itertools import accumulate, batched, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 from slicewise.llm.workspace import stored
 
@@ -40,9 +41,10 @@ WINDOW = 2
 #: Passages of a text that are compared with the block maxima at once.
 PASSAGES = 256
 
-#: Items per index.  Larger benchmarks are searched in several passes, so that an index stays small
-#: enough to send to every executor; scores do not depend on it.
+#: Items per index, and indexes searched in one pass over the documents.  Only benchmarks beyond their
+#: product need another pass, since what is sent to every executor must stay small; scores do not depend on it.
 INDEX_ITEMS = 20_000
+PASS_INDEXES = 10
 
 #: Items per block.
 BLOCK = 4
@@ -50,8 +52,6 @@ BLOCK = 4
 _WORDS = re.compile(r"[^\W_]+")
 _SENTENCES = re.compile(r"(?<=[.!?])\s+")
 
-LEAKS = "array<struct<item:int,score:double,question_overlap:double,answer_overlap:double>>"
-
 
 def words_of(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
@@ -124,7 +124,6 @@ class BenchmarkIndex:
         self.terms = {word: term for term, word in enumerate(postings)}
         self.items = [[item for item, _ in listed] for listed in postings.values()]
         self.impacts = [[impact for _, impact in listed] for listed in postings.values()]
-        self.block_max = [[max(x[i : i + BLOCK]) for i in range(0, len(x), BLOCK)] for x in self.impacts]
         self.most = [max(x) for x in self.impacts]
         # The largest impact of each term in each block of items, term by term.
         self.blocks = max(1, math.ceil(len(items) / BLOCK))
@@ -214,12 +213,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     text; items without words, and NULL or empty texts, are never found.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
-    passes = max(1, math.ceil(items.count() / INDEX_ITEMS))
-    if passes == 1:
-        return _find(documents, items, None, id, text)
-    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    shares = max(1, math.ceil(items.count() / INDEX_ITEMS))
+    if shares == 1:
+        return _find(documents, items, [_index(items)], id, text)
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
     statistics = _statistics_by_share(items, share)
-    return reduce(DataFrame.union, (_find(documents, items.where(share == i), statistics(i), id, text) for i in range(passes)))
+    indexes = (_index(items.where(share == i), statistics(i)) for i in range(shares))
+    return reduce(DataFrame.union, (_find(documents, items, some, id, text) for some in batched(indexes, PASS_INDEXES)))
 
 
 def _statistics_by_share(items: DataFrame, share: Column) -> Callable[[int], Statistics]:
@@ -244,16 +244,27 @@ def _statistics_by_share(items: DataFrame, share: Column) -> Callable[[int], Sta
     return of
 
 
-def _find(documents: DataFrame, items: DataFrame, statistics: Statistics | None, id: str, text: str) -> DataFrame:
+def _index(items: DataFrame, statistics: Statistics | None = None) -> tuple[list, BenchmarkIndex]:
+    """Ids and index of at most about ``INDEX_ITEMS`` items."""
     rows = [row for row in items.orderBy("item_id", "text").collect() if words_of(row.text)]
-    index = documents.sparkSession.sparkContext.broadcast(BenchmarkIndex([row.text for row in rows], statistics))
+    return [row.item_id for row in rows], BenchmarkIndex([row.text for row in rows], statistics)
 
-    @arrow_udf(LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
-        names = ("item", "score", "question_overlap", "answer_overlap")
-        kind = pa.list_(pa.struct(list(zip(names, (pa.int32(), pa.float64(), pa.float64(), pa.float64())))))
-        return pa.array(([dict(zip(names, leak)) for leak in index.value.leaks(t.as_py() or "")] for t in texts), kind)
 
-    ids = F.array(*(F.lit(row.item_id) for row in rows)).cast(f"array<{items.schema['item_id'].dataType.simpleString()}>")
-    found = documents.select(F.col(id).alias(id), leaks(F.col(text)).alias("leaks")).select(id, F.inline("leaks"))
-    return found.select(id, F.get(ids, F.col("item")).alias("item_id"), "score", "question_overlap", "answer_overlap")
+def _find(documents: DataFrame, items: DataFrame, indexes: Iterable[tuple[list, BenchmarkIndex]], id: str, text: str) -> DataFrame:
+    """Search several indexes in one pass over the documents."""
+    # Sent one by one, so that none of the messages is large.
+    sent = [documents.sparkSession.sparkContext.broadcast(index) for index in indexes]
+    item_type = items.schema["item_id"].dataType
+    measures = ("score", "question_overlap", "answer_overlap")
+    kind = pa.list_(pa.struct([("item_id", to_arrow_type(item_type)), *((name, pa.float64()) for name in measures)]))
+
+    @arrow_udf(f"array<struct<item_id:{item_type.simpleString()},score:double,question_overlap:double,answer_overlap:double>>")
+    def leaks(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            text = text.as_py() or ""
+            found = ((ids[item], overlaps) for ids, index in (one.value for one in sent) for item, *overlaps in index.leaks(text))
+            rows.append([{"item_id": item, **dict(zip(measures, overlaps))} for item, overlaps in found])
+        return pa.array(rows, kind)
+
+    return documents.select(F.col(id).alias(id), leaks(F.col(text)).alias("leaks")).select(id, F.inline("leaks"))
