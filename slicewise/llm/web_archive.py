@@ -2,19 +2,21 @@
 
 Each task writes one archive of compressed records.  Pages with equal payloads are stored once; the
 others become revisit records.  The index lists captures by reversed-host URL key in compressed
-blocks; a sparse directory holds the first and last key of each block.  A lookup searches the
-directory, then one block, and reads only the byte range of its record.
+blocks; a sparse directory holds the first and last capture of each block.  A lookup searches the
+directory by key and page, then one block, and reads only the byte range of its record.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import math
 import re
 import uuid
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +33,12 @@ REVISIT_BYTES = 1000
 #: Captures per index block.
 BLOCK_CAPTURES = 512
 
+#: Compressed bytes of records that one task reads, on average.
+READ_BYTES = 32 << 20
+
+#: What a revisit record's missing payload means: it equals that of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 CAPTURES = "page_id bigint, url_key string, file string, offset bigint, length bigint"
 RECORDS = "page_id bigint, record_type string, refers_to bigint, payload_digest string, payload binary"
 
@@ -52,16 +60,18 @@ def plan_records(pages: DataFrame) -> DataFrame:
     return planned.select("page_id", "digest", F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
 
 
-def _record(page_id: int, url: str | None, digest: str, refers_to: int | None, payload: bytes) -> bytes:
+def _record(page_id: int, url: str | None, digest: str, refers_to: int | None, payload: bytes, date: str) -> bytes:
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "text/html; charset=utf-8",
     }
     if refers_to is not None:
         headers["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
+        headers["WARC-Profile"] = REVISIT_PROFILE
         payload = b""
     headers["Content-Length"] = str(len(payload))
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items()) + "\r\n"
@@ -88,8 +98,10 @@ def _new_file(folder: str, suffix: str) -> tuple[FileSystem, str]:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (page_id, url, html) as WARC files under ``folder``; returns the capture list.
 
-    A NULL html is an empty payload.  Rows without a page id are left out.
+    A NULL html is an empty payload.  Rows without a page id are left out; of rows that share one, any
+    one is written.  All records carry the time of this call.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html").where("page_id is not null").dropDuplicates(["page_id"])
     records = pages.join(plan_records(pages), "page_id").select(
         "page_id", "url", url_key(F.col("url")).alias("url_key"), "digest", "refers_to",
@@ -103,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 captures = []
                 for row in batch.to_pylist():
-                    data = _record(row["page_id"], row["url"], row["digest"], row["refers_to"], row["payload"] or b"")
+                    data = _record(row["page_id"], row["url"], row["digest"], row["refers_to"], row["payload"] or b"", date)
                     out.write(data)
                     captures.append((row["page_id"], row["url_key"], path, offset, len(data)))
                     offset += len(data)
@@ -123,7 +135,7 @@ def _batch(rows: list[tuple], names: tuple[str, ...], types: tuple[pa.DataType,
 class CaptureIndex:
     """Captures by URL key in compressed blocks under ``folder``, with a sparse directory of them."""
 
-    DIRECTORY = "first_key string, last_key string, file string, offset bigint, length bigint"
+    DIRECTORY = "first_key string, first_page bigint, last_key string, last_page bigint, file string, offset bigint, length bigint"
 
     def __init__(self, folder: str):
         self.blocks, self.directory = f"{folder}/blocks", f"{folder}/directory"
@@ -142,9 +154,9 @@ class CaptureIndex:
                         rows = batch.slice(start, BLOCK_CAPTURES).to_pylist()
                         data = _compress("\n".join(json.dumps(list(row.values())) for row in rows).encode())
                         out.write(data)
-                        entries.append((rows[0]["url_key"], rows[-1]["url_key"], path, offset, len(data)))
+                        entries.append((*_place(rows[0]), *_place(rows[-1]), path, offset, len(data)))
                         offset += len(data)
-                    yield _batch(entries, ("first_key", "last_key", "file", "offset", "length"), (pa.string(), *_CAPTURE[1:]))
+                    yield _batch(entries, ("first_key", "first_page", "last_key", "last_page", "file", "offset", "length"), (pa.string(), pa.int64(), pa.string(), pa.int64(), *_CAPTURE[2:]))
 
         ordered = captures.select("url_key", "page_id", "file", "offset", "length").repartitionByRange("url_key", "page_id")
         ordered.sortWithinPartitions("url_key", "page_id").mapInArrow(write, self.DIRECTORY).write.parquet(self.directory)
@@ -162,31 +174,37 @@ class CaptureIndex:
                 found = []
                 if batch.num_rows:
                     lookups = batch.to_pylist()
-                    entries = _entries(directory, lookups[0]["url_key"], lookups[-1]["url_key"])
-                    last_keys = [(entry["last_key"]) for entry in entries]
+                    entries = _entries(directory, _place(lookups[0]), _place(lookups[-1]))
+                    last = [(entry["last_key"], entry["last_page"]) for entry in entries]
                     at, captures = -1, {}
-                    for lookup in lookups:
-                        block = bisect_left(last_keys, lookup["url_key"])
-                        while block < len(entries) and entries[block]["first_key"] <= lookup["url_key"]:
-                            if block != at:
-                                at, captures = block, _read_block(entries[block])
-                            if capture := captures.get((lookup["url_key"], lookup["page_id"])):
-                                found.append((lookup["page_id"], lookup["url_key"], *capture))
-                                break
-                            block += 1
+                    for place in map(_place, lookups):
+                        block = bisect_left(last, place)
+                        if block == len(entries) or (entries[block]["first_key"], entries[block]["first_page"]) > place:
+                            continue
+                        if block != at:
+                            at, captures = block, _read_block(entries[block])
+                        if capture := captures.get(place):
+                            found.append((place[1], place[0], *capture))
                 yield _batch(found, ("page_id", "url_key", "file", "offset", "length"), _CAPTURE)
 
-        ordered = wanted.select("url_key", "page_id").repartitionByRange("url_key", "page_id")
+        ordered = wanted.select("url_key", "page_id").where("page_id is not null").repartitionByRange("url_key", "page_id")
         return ordered.sortWithinPartitions("url_key", "page_id").mapInArrow(search, CAPTURES)
 
 
-def _entries(directory: str, low: str, high: str) -> list[dict]:
-    """Directory entries whose blocks may hold keys between two bounds, in key order."""
+def _place(capture: dict) -> tuple[str, int]:
+    """Where a capture stands in the index; strings compare here as their UTF-8 does in Spark."""
+    return capture["url_key"], capture["page_id"]
+
+
+def _entries(directory: str, low: tuple[str, int], high: tuple[str, int]) -> list[dict]:
+    """Directory entries whose blocks may hold captures between two places, in order."""
+    key, page = pc.field("last_key"), pc.field("last_page")
+    reaches_low = (key > low[0]) | ((key == low[0]) & (page >= low[1]))
+    key, page = pc.field("first_key"), pc.field("first_page")
+    starts_by_high = (key < high[0]) | ((key == high[0]) & (page <= high[1]))
     system, root = _file_system(directory)
-    table = ds.dataset(root, filesystem=system, format="parquet").to_table(
-        filter=(pc.field("last_key") >= low) & (pc.field("first_key") <= high)
-    )
-    return table.sort_by([("first_key", "ascending"), ("last_key", "ascending")]).to_pylist()
+    table = ds.dataset(root, filesystem=system, format="parquet").to_table(filter=reaches_low & starts_by_high)
+    return table.sort_by([("first_key", "ascending"), ("first_page", "ascending")]).to_pylist()
 
 
 def _read_block(entry: dict) -> dict[tuple[str, int], tuple[str, int, int]]:
@@ -199,6 +217,7 @@ def _read_block(entry: dict) -> dict[tuple[str, int], tuple[str, int, int]]:
 def read_records(captures: DataFrame) -> DataFrame:
     """Records of the given captures, read by byte range, file by file in order of offset.
 
+    The captures are spread over as many tasks as their total length asks for.
     ``payload_digest`` is computed from what was read; for a revisit record it is the recorded one.
     """
 
@@ -225,4 +244,6 @@ def read_records(captures: DataFrame) -> DataFrame:
                 (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()),
             )
 
-    return captures.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
+    captures = stored(captures, "captures")
+    tasks = math.ceil((captures.agg(F.sum("length")).first()[0] or 1) / READ_BYTES)
+    return captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
