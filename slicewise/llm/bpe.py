@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain
 
 import ahocorasick
@@ -205,17 +205,12 @@ class BytePairEncoder:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _encoder(lines: bytes) -> BytePairEncoder:
-    """One parsed vocabulary per worker process."""
-    return BytePairEncoder(read_ranks(lines))
-
-
 class Tokenizer:
     """Column functions for one vocabulary file.
 
     The driver reads the file and broadcasts it; its size (about a megabyte for 50,000 tokens) does
-    not depend on the data.
+    not depend on the data.  A task builds its encoder when it starts and frees it, with all that it
+    has cached, when it ends: Python workers live on, and what they keep takes an executor's memory.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: str):
@@ -223,22 +218,25 @@ class Tokenizer:
             lines = spark.sparkContext.broadcast(file.read())
 
         @arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(lines.value)
-            ids, offsets = array("i"), array("i", [0])
-            for text in texts:
-                ids.extend(encoder.encode(text.as_py() or ""))
-                offsets.append(len(ids))
-            return pa.ListArray.from_arrays(_int32(offsets), _int32(ids))
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = BytePairEncoder(read_ranks(lines.value))
+            for texts in batches:
+                yield _encoded(encoder, texts)
 
         @arrow_udf("binary")
-        def decode(ids: pa.Array) -> pa.Array:
-            encoder = _encoder(lines.value)
-            flat, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
-            rows = (flat[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
-            return pa.array(map(encoder.decode, rows), pa.binary())
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = BytePairEncoder(read_ranks(lines.value))
+            for ids in batches:
+                yield _decoded(encoder, ids)
+
+        @arrow_udf("struct<ids:array<int>,bytes:binary>")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = BytePairEncoder(read_ranks(lines.value))
+            for texts in batches:
+                ids = _encoded(encoder, texts)
+                yield pa.StructArray.from_arrays([ids, _decoded(encoder, ids)], ["ids", "bytes"])
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._encode_and_decode = encode, decode, encode_and_decode
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text, as ``array<int>``; a NULL or empty text has none."""
@@ -248,6 +246,27 @@ class Tokenizer:
         """The bytes of token ids, as ``binary``; NULL or no ids give no bytes."""
         return self._decode(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A text's token ids and the bytes these decode to, as a struct (ids, bytes).
+
+        Spark evaluates ``decode(encode(text))`` beside ``encode(text)`` by encoding twice; this encodes once.
+        """
+        return self._encode_and_decode(text)
+
+
+def _encoded(encoder: BytePairEncoder, texts: pa.Array) -> pa.Array:
+    ids, offsets = array("i"), array("i", [0])
+    for text in texts:
+        ids.extend(encoder.encode(text.as_py() or ""))
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(_int32(offsets), _int32(ids))
+
+
+def _decoded(encoder: BytePairEncoder, ids: pa.Array) -> pa.Array:
+    flat, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
+    rows = (flat[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
+    return pa.array(map(encoder.decode, rows), pa.binary())
+
 
 def _int32(values: array) -> pa.Array:
     return pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])

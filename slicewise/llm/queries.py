@@ -38,12 +38,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = _table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    encoded = _table(spark, folder, "documents").select("doc_id", tokenizer.encode_and_decode(F.col("text")).alias("encoded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("encoded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("encoded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("encoded.bytes", 256).alias("decoded_sha256"),
     )
 
 
