@@ -60,8 +60,9 @@ def encode_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     """Token ids of every document, with the number of bytes they decode to."""
     ship_package(spark)
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = documents.select("doc_id", "lang", "source", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids"), "n_bytes": F.octet_length(tokenizer.decode(F.col("ids")))})
+    encoded = documents.select("doc_id", "lang", "source", tokenizer.encode_and_decode(F.col("text")).alias("encoded"))
+    ids, decoded = F.col("encoded.ids"), F.col("encoded.bytes")
+    return encoded.select("doc_id", "lang", "source", ids, F.size(ids).alias("n_tokens"), F.octet_length(decoded).alias("n_bytes"))
 
 
 STAGES = [
