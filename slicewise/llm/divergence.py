@@ -96,8 +96,8 @@ class TermShares:
         words = counts.where("term is not null")
         common = words.groupBy("lang", "term").agg(F.sum("occurrences").alias("in_lang"), F.sum("documents").alias("documents"))
         common = stored(common.where(F.col("documents") >= TERM_DOCUMENTS).drop("documents"), "terms")
-        langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-        # One row per language with any term in common, so it is small beside the terms.
+        # Stored, so that Spark knows the size of this small table and joins it without a shuffle by language.
+        langs = stored(common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total")), "langs")
         used = words.drop("documents").join(common, ["lang", "term"]).join(langs, "lang")
         self.used = stored(used, "used-terms")
         totals = self.used.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
