@@ -8,7 +8,9 @@ in one plan; nothing is fetched to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.formatting import fixed_text, percent_text, text_or_none
@@ -32,59 +34,52 @@ def _top1(df: DataFrame, ranking: str, columns: list[str], spec: SliceSpec) -> D
     return rank_slices(df, ranking, 1, columns, spec).drop("rank")
 
 
-def fire_dependency(top: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
-    """Dependency finding from each slice's highest-share row (``top``)."""
-    return top.where(F.col("top_player_share") >= spec.dependency_share).withColumn(
-        "finding",
-        F.format_string(
-            FINDING_TEMPLATES["dependency"],
-            text_or_none(F.col("team")),
-            text_or_none(F.col("opponent")),
-            percent_text(F.col("top_player_share")),
-            text_or_none(F.col("top_player_name")),
-        ),
+def dependency_sentence(spec: SliceSpec = FOOTBALL) -> Column:
+    """The dependency finding of a row, NULL below the threshold."""
+    sentence = F.format_string(
+        FINDING_TEMPLATES["dependency"],
+        text_or_none(F.col("team")),
+        text_or_none(F.col("opponent")),
+        percent_text(F.col("top_player_share")),
+        text_or_none(F.col("top_player_name")),
     )
+    return F.when(F.col("top_player_share") >= spec.dependency_share, sentence)
 
 
-def fire_pass_share(top: DataFrame, rule: str, spec: SliceSpec = FOOTBALL) -> DataFrame:
-    """Pass-heavy or run-heavy finding from each slice's most extreme pass share."""
+def pass_share_sentence(rule: str, spec: SliceSpec = FOOTBALL) -> Column:
+    """The pass-heavy or run-heavy finding of a row, NULL where its pass share is not that extreme."""
     fires = (
         F.col("pass_share") >= spec.pass_heavy_share
         if rule == "pass_heavy"
         else F.col("pass_share") <= spec.run_heavy_share
     )
-    return top.where(fires).withColumn(
-        "finding",
-        F.format_string(
-            FINDING_TEMPLATES[rule],
-            text_or_none(F.col("team")),
-            text_or_none(F.col("opponent")),
-            percent_text(F.col("pass_share")),
-        ),
+    sentence = F.format_string(
+        FINDING_TEMPLATES[rule], text_or_none(F.col("team")), text_or_none(F.col("opponent")), percent_text(F.col("pass_share"))
     )
+    return F.when(fires, sentence)
 
 
-def fire_consistent(top: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
-    """Consistency finding from each slice's lowest deviation; printed with one decimal."""
-    return top.where(F.col("rolling_std_total_yards") <= spec.consistent_deviation).withColumn(
-        "finding",
-        F.format_string(
-            FINDING_TEMPLATES["consistent"],
-            text_or_none(F.col("team")),
-            fixed_text(F.col("rolling_std_total_yards"), 1),
-        ),
+def consistent_sentence(spec: SliceSpec = FOOTBALL) -> Column:
+    """The consistency finding of a row, NULL above the threshold; printed with one decimal."""
+    sentence = F.format_string(
+        FINDING_TEMPLATES["consistent"], text_or_none(F.col("team")), fixed_text(F.col("rolling_std_total_yards"), 1)
     )
+    return F.when(F.col("rolling_std_total_yards") <= spec.consistent_deviation, sentence)
+
+
+def _fired(top: DataFrame, sentence: Column) -> DataFrame:
+    return top.withColumn("finding", sentence).where(F.col("finding").isNotNull())
 
 
 def dependency_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     """Slices whose highest leader share is at least the dependency threshold."""
     top = _top1(insights, "dependency", ["team", "opponent", "top_player_share", "top_player_name"], spec)
-    return fire_dependency(top, spec)
+    return _fired(top, dependency_sentence(spec))
 
 
 def pass_heavy_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     """Slices whose highest pass share is at least the pass-heavy threshold."""
-    return fire_pass_share(_top1(insights, "pass_heavy", ["team", "opponent", "pass_share"], spec), "pass_heavy", spec)
+    return _fired(_top1(insights, "pass_heavy", ["team", "opponent", "pass_share"], spec), pass_share_sentence("pass_heavy", spec))
 
 
 def run_heavy_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
@@ -92,7 +87,7 @@ def run_heavy_finding(insights: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFr
 
     The sentence prints the pass share, not a run share.
     """
-    return fire_pass_share(_top1(insights, "run_heavy", ["team", "opponent", "pass_share"], spec), "run_heavy", spec)
+    return _fired(_top1(insights, "run_heavy", ["team", "opponent", "pass_share"], spec), pass_share_sentence("run_heavy", spec))
 
 
 def consistent_finding(volatility: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
@@ -100,60 +95,7 @@ def consistent_finding(volatility: DataFrame, spec: SliceSpec = FOOTBALL) -> Dat
 
     The deviation is compared as stored.
     """
-    return fire_consistent(_top1(volatility, "consistency", ["team", "rolling_std_total_yards"], spec), spec)
-
-
-def findings_table(parts: list[tuple[str, DataFrame]], spec: SliceSpec = FOOTBALL) -> DataFrame | None:
-    """Fired findings of several rules as (season, week, priority, rule, team, finding)."""
-    if not parts:
-        return None
-    frames = [
-        found.select(
-            *spec.slice_keys,
-            F.lit(RULE_ORDER.index(rule) + 1).alias("priority"),
-            F.lit(rule).alias("rule"),
-            "team",
-            "finding",
-        )
-        for rule, found in parts
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def first_bullets(found: DataFrame | None, spec: SliceSpec = FOOTBALL, limit: int = MAX_BULLETS) -> DataFrame | None:
-    """The first ``limit`` fired findings of each slice, in rule order."""
-    if found is None:
-        return None
-    position = F.row_number().over(Window.partitionBy(*spec.slice_keys).orderBy("priority"))
-    return (
-        found.withColumn("position", position)
-        .where(F.col("position") <= limit)
-        .select(*spec.slice_keys, "position", "rule", "team", "finding")
-    )
-
-
-def all_findings(
-    insights: DataFrame | None,
-    volatility: DataFrame | None,
-    spec: SliceSpec = FOOTBALL,
-) -> DataFrame | None:
-    """Every fired finding as (season, week, priority, rule, team, finding).
-
-    Rules whose table is missing are skipped, as the report skips them.
-    """
-    parts = []
-    if insights is not None:
-        parts += [
-            ("dependency", dependency_finding(insights, spec)),
-            ("pass_heavy", pass_heavy_finding(insights, spec)),
-            ("run_heavy", run_heavy_finding(insights, spec)),
-        ]
-    if volatility is not None:
-        parts.append(("consistent", consistent_finding(volatility, spec)))
-    return findings_table(parts, spec)
+    return _fired(_top1(volatility, "consistency", ["team", "rolling_std_total_yards"], spec), consistent_sentence(spec))
 
 
 def insight_bullets(
@@ -164,6 +106,27 @@ def insight_bullets(
 ) -> DataFrame | None:
     """The first ``limit`` fired findings of each slice, in rule order.
 
-    With all four rules firing, the consistency finding is the one cut.
+    With all four rules firing, the consistency finding is the one cut.  Rules whose table is
+    missing are skipped, as the report skips them.
     """
-    return first_bullets(all_findings(insights, volatility, spec), spec, limit)
+    found = {}
+    if insights is not None:
+        found |= {
+            "dependency": dependency_finding(insights, spec),
+            "pass_heavy": pass_heavy_finding(insights, spec),
+            "run_heavy": run_heavy_finding(insights, spec),
+        }
+    if volatility is not None:
+        found["consistent"] = consistent_finding(volatility, spec)
+    if not found:
+        return None
+    # A rule fires at most once per slice, so the rules are joined side by side.
+    frames = [
+        frame.select(*spec.slice_keys, F.struct(F.lit(rule).alias("rule"), "team", "finding").alias(rule))
+        for rule, frame in found.items()
+    ]
+    slices = reduce(lambda left, right: left.join(right, spec.slice_keys, "full"), frames)
+    fired = F.slice(F.array_compact(F.array(*(rule for rule in RULE_ORDER if rule in found))), 1, limit)
+    return slices.select(*spec.slice_keys, F.posexplode(fired).alias("at", "fired")).select(
+        *spec.slice_keys, (F.col("at") + 1).alias("position"), "fired.*"
+    )

@@ -71,9 +71,9 @@ def test_season_averages(tables):
 
 def test_findings_fire_in_rule_order_and_are_capped(spark, tables):
     _, metrics, ins, vol = tables
-    fired = findings.all_findings(ins, vol).collect()
+    fired = findings.insight_bullets(ins, vol, limit=len(findings.RULE_ORDER)).collect()
     by_week = {w: [] for w in EXPECTED_FINDINGS}
-    for r in sorted(fired, key=lambda r: (r.week, r.priority)):
+    for r in sorted(fired, key=lambda r: (r.week, r.position)):
         by_week[r.week].append((r.rule, r.team))
     assert by_week == EXPECTED_FINDINGS
     bullets = findings.insight_bullets(ins, vol).where("week = 4").orderBy("position").collect()
