@@ -11,21 +11,16 @@ line it corrects both count.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.parsing import whole_number
+from slicewise.sources.deliveries import PLAYER_ALIASES, leftmost
 from slicewise.sources.schemas import GAMES, MEASURES, PLAYER_LINES
 from slicewise.spec import FOOTBALL, SliceSpec
 
-# Accepted source columns for each conformed column, in order of preference
-# when the feed carries only one of them.
-PLAYER_ALIASES = {
-    "team": ("recent_team", "team"),
-    "opponent": ("opponent_team", "opponent"),
-}
 SCHEDULE_ALIASES = {"game_date": ("gameday", "game_date")}
 
 
@@ -42,11 +37,6 @@ def unique_columns(df: DataFrame) -> DataFrame:
     return df if len(seen) == len(df.columns) else df.toDF(*names)
 
 
-def _leftmost(columns: Sequence[str], candidates: Iterable[str]) -> str | None:
-    wanted = set(candidates)
-    return next((c for c in columns if c in wanted), None)
-
-
 def _slice_filter(
     df: DataFrame,
     spec: SliceSpec,
@@ -101,7 +91,7 @@ def conform_player_lines(
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def attr(target: str, sources: Iterable[str]) -> Column:
-        src = _leftmost(cols, sources)
+        src = leftmost(cols, sources)
         return (F.col(src) if src else F.lit(None)).cast("string").alias(target)
 
     name_source = "player_display_name" if "player_display_name" in cols else "player_name"
@@ -109,8 +99,8 @@ def conform_player_lines(
         F.col(spec.cycle).cast("int").alias("season"),
         F.col(spec.period).cast("int").alias("week"),
         attr("game_id", ["game_id"]),
-        attr("team", PLAYER_ALIASES["team"]),
-        attr("opponent", PLAYER_ALIASES["opponent"]),
+        attr("team", PLAYER_ALIASES["recent_team"]),
+        attr("opponent", PLAYER_ALIASES["opponent_team"]),
         attr("player_id", ["player_id"]),
         attr("player_name", [name_source]),
         attr("position", ["position"]),
@@ -151,7 +141,7 @@ def conform_schedule(
     cols = df.columns
 
     def attr(target: str, sources: Iterable[str], dtype: str) -> Column:
-        src = _leftmost(cols, sources)
+        src = leftmost(cols, sources)
         return (F.col(src) if src else F.lit(None)).cast(dtype).alias(target)
 
     games = df.select(

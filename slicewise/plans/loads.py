@@ -13,6 +13,7 @@ and load requests.  Rows never pass through it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -35,10 +36,14 @@ from slicewise.plans.store import (
     slice_filter,
     write_text_slices,
 )
-from slicewise.plans.warehouse import REQUEST_LOG, Warehouse
+from slicewise.plans.warehouse import REFUSED_DELIVERIES, REQUEST_LOG, Warehouse
+from slicewise.sources.readers import player_deliveries
 from slicewise.spec import FOOTBALL, SliceSpec
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class SliceRange:
     """Seasons and an inclusive week range: the slices one run (re)loads."""
@@ -88,6 +93,35 @@ def load_player_lines(spark: SparkSession, raw: DataFrame, wh: Warehouse, slices
     replace_slices(spark, wh.unmatched_lines, unmatched_lines(wh.player_lines.read(spark).where(chosen)), slices)
 
 
+def report_refused(spark: SparkSession, wh: Warehouse, files: Sequence[str]) -> None:
+    """Log every refused file as an error and list it in the warehouse."""
+    reason = "no 'week' column"
+    for file in files:
+        log.error("refused delivery %s: %s", file, reason)
+    if files:
+        rows = spark.createDataFrame([(file, reason) for file in files], "file string, reason string")
+        rows.withColumn("refused_at", F.current_timestamp()).write.mode("append").parquet(wh.refused_deliveries_path)
+
+
+def refused_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every refused file with its reason and time; a file that was offered again is listed again."""
+    return read_or_empty(spark, wh.refused_deliveries_path, REFUSED_DELIVERIES)
+
+
+def load_deliveries(
+    spark: SparkSession, path: str, wh: Warehouse, seasons: Iterable[int] | None = None, weeks: tuple[int, int] | None = None
+) -> tuple[str, ...]:
+    """Load all usable files at ``path`` into the player table, whatever columns each has.
+
+    Files without a week column are refused whole and reported; returns these.
+    """
+    found = player_deliveries(spark, path)
+    report_refused(spark, wh, found.refused)
+    if found.lines is not None:
+        load_player_lines(spark, found.lines, wh, slice_range(found.lines, seasons, weeks).slices)
+    return found.refused
+
+
 def load_games(spark: SparkSession, raw_schedule: DataFrame, wh: Warehouse, slices: Sequence[tuple[int, int]]) -> None:
     """Conform the fixtures of the requested slices into the games table."""
     games = conform_schedule(raw_schedule, *_weeks(slices)).where(slice_filter(["season", "week"], slices))

@@ -18,21 +18,23 @@ ordered column names differ from the stored ones, ``on_drift='error'``
 (default) refuses the write and ``on_drift='rebuild'`` discards the stored
 table and restarts it from the batch alone.
 
-Requested slices come from the request.  Only when some of them already
-hold rows is the batch persisted and its slice keys taken, so the batch plan
-runs once either way.  Plain Parquet is not transactional across
-tables; a stopped run is repaired by rerunning it (see ``loads``).
+Requested slices come from the request; which of them hold rows is listed from
+storage, so slices that another application wrote count too.  A dynamic
+overwrite leaves the files of slices without rows in place, and that shows
+which to clear: the batch is computed once and never cached.  Plain Parquet is
+not transactional across tables; a stopped run is repaired by rerunning it
+(see ``loads``).
 """
 
 from __future__ import annotations
 
 import contextlib
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +71,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Parquet at ``path`` with ``schema``, or an empty frame when nothing is there yet."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 
@@ -78,7 +82,10 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of the data stored at ``path`` (partition columns last), or None."""
     try:
         return spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        # The second condition is that of a folder without files.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -207,32 +214,31 @@ def replace_partitions(
     missing = [c for c in target if c not in batch.columns]
     if missing:
         raise SchemaDriftError(f"{table.path}: batch lacks stored columns {missing}")
-    # Requested partitions that already hold rows, from catalog metadata (no job).
-    existing = stored_partitions(spark, table) & set(keys) if state == "stored" else set()
-    filled: set[tuple] = set()
-    if existing:
-        # Which of them the batch refills: persisted so the batch is computed once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        filled = {tuple(r) for r in batch.select(*table.partition_by).distinct().collect()}
-    try:
-        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            batch.select(*target).write.insertInto(table.name, overwrite=True)
-    finally:
-        if existing:
-            batch.unpersist()
-    stale = sorted(existing - filled)
-    if stale:
+    before = stored_files(spark, table, keys)
+    with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        batch.select(*target).write.insertInto(table.name, overwrite=True)
+    if before:
+        after = stored_files(spark, table, keys)
+        stale = [key for key in before if before[key] == after.get(key)]
         clear_partitions(spark, table, stale)
 
 
-def stored_partitions(spark: SparkSession, table: SliceTable) -> set[tuple]:
-    """Partition value tuples the session catalog lists for a registered table."""
-    found = set()
-    for row in spark.sql(f"SHOW PARTITIONS {table.name}").collect():
-        values = dict(part.split("=", 1) for part in row[0].split("/"))
-        if all(values.get(p, "").lstrip("-").isdigit() for p in table.partition_by):
-            found.add(tuple(int(values[p]) for p in table.partition_by))
-    return found
+def stored_files(spark: SparkSession, table: SliceTable, keys: Sequence[tuple]) -> dict[tuple, set[str]]:
+    """Files of those of the given partitions that are in storage, whoever wrote them."""
+    if not keys:
+        return {}
+    folders = (f"{name}={{{','.join(str(value) for value in sorted(set(values)))}}}" for name, values in zip(table.partition_by, zip(*keys)))
+    try:
+        files = spark.read.schema(table.schema).parquet("/".join([table.path, *folders])).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    found = defaultdict(set)
+    for file in files:
+        values = dict(part.split("=", 1) for part in file.split("/") if "=" in part)
+        found[tuple(int(values[name]) for name in table.partition_by)].add(file)
+    return {key: found[key] for key in keys if key in found}
 
 
 def clear_partitions(spark: SparkSession, table: SliceTable, keys: Iterable[tuple]) -> None:

@@ -25,6 +25,14 @@ QUARANTINE = T.StructType(
     ]
 )
 
+REFUSED_DELIVERIES = T.StructType(
+    [
+        T.StructField("file", T.StringType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("refused_at", T.TimestampType(), True),
+    ]
+)
+
 REQUEST_LOG = T.StructType(
     [
         T.StructField("request_id", T.LongType(), True),
@@ -72,6 +80,10 @@ class Warehouse:
     def reports_path(self) -> str:
         return f"{self.root.rstrip('/')}/reports"
 
+    @property
+    def refused_deliveries_path(self) -> str:
+        return f"{self.root.rstrip('/')}/refused_deliveries"
+
     @property
     def request_log_path(self) -> str:
         return f"{self.root.rstrip('/')}/request_log"

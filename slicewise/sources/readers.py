@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from slicewise.sources import schemas
+from slicewise.sources.deliveries import Deliveries, read_deliveries, typed
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,27 +25,25 @@ def _read_declared(spark: SparkSession, path: str, declared: T.StructType) -> Da
 
     Deliveries may differ in their columns, so the footers of all files are
     merged.  A column that no file has is left out, so conformance can default
-    or reject it; a column the declaration does not know keeps its type.  A
-    value that does not fit its declared type becomes NULL.
+    or reject it; a column the declaration does not know keeps its type.
     """
-    delivered = spark.read.option("mergeSchema", "true").parquet(path)
-    known = {f.name: f.dataType for f in declared.fields}
-    return delivered.select(
-        *(
-            delivered[f"`{f.name}`"].try_cast(known[f.name]).alias(f.name)
-            if known.get(f.name, f.dataType) != f.dataType
-            else delivered[f"`{f.name}`"]
-            for f in delivered.schema.fields
-        )
-    )
+    return typed(spark.read.option("mergeSchema", "true").parquet(path), declared)
+
+
+def player_deliveries(spark: SparkSession, path: str) -> Deliveries:
+    """All player line files at ``path``, each by its own columns; files without ``week`` are refused."""
+    files = spark.read.parquet(path).inputFiles()
+    # The path of a single file is no folder that partition folders could start in.
+    root = None if len(files) == 1 and files[0].endswith(path) else path
+    return read_deliveries(spark, files, schemas.RAW_PLAYER_STATS, "week", root)
 
 
 def read_raw_player_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Raw per-player game lines.  Fails when the feed has no ``week`` column."""
-    df = _read_declared(spark, path, schemas.RAW_PLAYER_STATS)
-    if "week" not in df.columns:
-        raise ValueError(f"player stats at {path} have no 'week' column")
-    return df
+    """Raw per-player game lines.  Fails when any file of the feed has no ``week`` column."""
+    found = player_deliveries(spark, path)
+    if found.refused or found.lines is None:
+        raise ValueError(f"player stats have no 'week' column: {', '.join(found.refused) or path}")
+    return found.lines
 
 
 def read_raw_schedule(spark: SparkSession, path: str) -> DataFrame:

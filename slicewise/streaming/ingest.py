@@ -24,6 +24,7 @@ stored beside the original and both count in the sums.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +33,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slicewise.operators.conform import conform_player_lines
 from slicewise.operators.metrics import team_week_metrics
+from slicewise.plans.loads import report_refused
 from slicewise.plans.store import ensure_table, replace_slices, slice_filter
 from slicewise.plans.warehouse import Warehouse
+from slicewise.sources.deliveries import read_deliveries
 from slicewise.sources.schemas import RAW_PLAYER_STATS
 
 
 def merge_new_lines(spark: SparkSession, batch: DataFrame, wh: Warehouse, update_team_weeks: bool) -> list[tuple[int, int]]:
     """Store the batch's lines that are not stored yet; returns the touched slices."""
-    arrived, with_week = batch.agg(F.count("*"), F.count("week")).first()
-    if arrived and not with_week:
-        raise ValueError("the arriving player lines have no 'week'")
     # Used for the touched slices and for the merge: conform the batch once.
     lines = conform_player_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -76,17 +76,23 @@ def ingest_player_lines(
 ) -> StreamingQuery:
     """Start the ingest stream over landed Parquet files at ``source``.
 
-    The source is read with the declared raw schema.  ``available_now`` drains
+    The stream only says which files have arrived.  Each is then read by its own columns, as in a
+    batch load, and refused and reported if it has no week column.  ``available_now`` drains
     everything landed so far and stops (a scheduled run); otherwise the query
     keeps polling for new files.
     """
     reader = spark.readStream.schema(RAW_PLAYER_STATS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).select("_metadata.file_path")
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_new_lines(batch.sparkSession, batch, wh, update_team_weeks)
+        session = batch.sparkSession
+        files = [unquote(row.file_path) for row in batch.distinct().collect()]
+        found = read_deliveries(session, files, RAW_PLAYER_STATS, "week", source)
+        report_refused(session, wh, found.refused)
+        if found.lines is not None:
+            merge_new_lines(session, found.lines, wh, update_team_weeks)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
