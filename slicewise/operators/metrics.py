@@ -9,9 +9,10 @@ and map task crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicewise.operators.trends import deviation
 from slicewise.sources.schemas import INSIGHTS, TEAM_WEEKS
 from slicewise.spec import FOOTBALL, SliceSpec
 
@@ -77,6 +78,31 @@ def leaders(lines: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     )
 
 
+def is_dependent(share: Column, spec: SliceSpec = FOOTBALL) -> Column:
+    """Whether a leader's share reaches the dependency threshold; false where it is NULL."""
+    return F.coalesce(share >= F.lit(spec.dependency_share), F.lit(False))
+
+
+def member_insights(members: DataFrame, spec: SliceSpec) -> DataFrame:
+    """Totals, first component's share, leading member's share and deviation of every group and period.
+
+    ``members`` holds the components of each member in each group and period, in any number of rows.
+    Columns are named after the spec's; shares are NULL where the total is 0.
+    """
+    first, total, top = spec.first_component, spec.member_total, f"top_{spec.member_total}"
+    summed = members.groupBy(*spec.group_keys, spec.member_id).agg(F.sum(first).alias(first), F.sum(spec.second_component).alias(spec.second_component))
+    summed = summed.withColumn(total, F.col(first) + F.col(spec.second_component))
+    groups = summed.groupBy(*spec.group_keys).agg(F.sum(first).alias(first), F.sum(total).alias(total), F.max(total).alias(top))
+    top_share = F.try_divide(F.col(top), F.col(total))
+    return groups.select(
+        "*",
+        F.try_divide(F.col(first), F.col(total)).alias("first_share"),
+        top_share.alias("top_share"),
+        is_dependent(top_share, spec).alias("high_dependency_flag"),
+        deviation(total, spec).alias("rolling_std_total"),
+    )
+
+
 def with_shares(team_weeks: DataFrame, leader_rows: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     """Attach the leader and derive pass share, leader share and dependency flag.
 
@@ -95,7 +121,7 @@ def with_shares(team_weeks: DataFrame, leader_rows: DataFrame, spec: SliceSpec =
         .withColumn("top_player_share", share)
         .withColumn(
             "high_dependency_flag",
-            F.coalesce(F.col("top_player_share") >= F.lit(spec.dependency_share), F.lit(False)),
+            is_dependent(F.col("top_player_share"), spec),
         )
         .select(*INSIGHTS.fieldNames())
     )

@@ -11,16 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.spec import FOOTBALL, SliceSpec
 
 
 def _series(spec: SliceSpec) -> Window:
-    return Window.partitionBy(*spec.series_keys).orderBy(
-        F.col(spec.period), F.col(spec.counterpart).asc_nulls_last()
-    )
+    ties = [F.col(spec.counterpart).asc_nulls_last()] if spec.counterpart else []
+    return Window.partitionBy(*spec.series_keys).orderBy(F.col(spec.period), *ties)
+
+
+def deviation(measure: str, spec: SliceSpec = FOOTBALL) -> Column:
+    """Sample deviation of ``measure`` over a row and up to ``spec.rolling_rows`` - 1 rows before it in its series."""
+    frame = _series(spec).rowsBetween(-(spec.rolling_rows - 1), Window.currentRow)
+    return F.stddev_samp(F.col(measure)).over(frame)
 
 
 def rolling_deviation(
@@ -38,12 +43,11 @@ def rolling_deviation(
     """
     if seasons is not None:
         team_weeks = team_weeks.where(F.col(spec.cycle).isin([int(s) for s in seasons]))
-    frame = _series(spec).rowsBetween(-(spec.rolling_rows - 1), Window.currentRow)
     return team_weeks.select(
         spec.cycle,
         spec.period,
         spec.group,
-        F.stddev_samp(F.col(measure)).over(frame).alias("rolling_std_total_yards"),
+        deviation(measure, spec).alias("rolling_std_total_yards"),
     )
 
 

@@ -2,8 +2,8 @@
 
 Slice analyses read the unified view; leaderboards and findings read the
 stored tables directly, as the weekly report does; load and validation
-analyses read the raw feeds.  None of them writes or collects: each returns
-a lazy DataFrame over the whole tables.
+analyses read the raw feeds.  Each returns a lazy DataFrame over the whole
+tables; only the ratings, which are solved in steps, run jobs before.
 """
 
 from __future__ import annotations
@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicewise.operators import insights as findings
-from slicewise.operators import rankings, requests, validation
+from slicewise.operators import fixtures, rankings, requests, validation
 from slicewise.operators.conform import conform_player_lines
+from slicewise.operators.corrections import current_lines
 from slicewise.operators.mart import unified_view
 from slicewise.operators.metrics import leaders, team_week_insights, team_week_metrics
 from slicewise.operators.report import consistency_board
+from slicewise.operators.shipments import conform_shipments, supplier_insights
 from slicewise.operators.trends import rolling_deviation, week_over_week
+from slicewise.plans.ratings import adjusted_ratings
 from slicewise.plans.tables import Inputs
+from slicewise.sources.readers import table_path
 
 # Slice analysed when the caller names none.
 DEFAULT_SEASON = 2029
@@ -345,3 +349,42 @@ def slice_completeness(spark, folder):
 def schedule_corrections(spark, folder):
     """Games the schedule feed delivered with more than one final score, with the latest one."""
     return validation.schedule_corrections(Inputs(spark, folder).raw_schedule())
+
+
+# --- games and corrected lines ------------------------------------------------------
+
+
+def current_player_lines(spark, folder):
+    """One line per player and game with the latest usable value of every column."""
+    return current_lines(Inputs(spark, folder).raw_player_stats())
+
+
+def season_standings(spark, folder):
+    """Regular-season table of every season, with late score corrections applied."""
+    return fixtures.standings(fixtures.final_scores(Inputs(spark, folder).raw_schedule()))
+
+
+def game_results_with_yards(spark, folder):
+    """Final score of every played game beside the yards of both offenses."""
+    scores = fixtures.final_scores(Inputs(spark, folder).raw_schedule())
+    return fixtures.results_with_yards(scores, build_team_week_metrics(spark, folder))
+
+
+def upcoming_game_preview(spark, folder):
+    """Every game not yet played with the recent yardage of both teams."""
+    games = fixtures.upcoming_games(Inputs(spark, folder).raw_schedule())
+    return fixtures.preview(games, build_team_week_metrics(spark, folder))
+
+
+def opponent_adjusted_ratings(spark, folder):
+    """Offense and defense of every team and season, allowing for the opponents it met."""
+    return adjusted_ratings(Inputs(spark, folder).team_weeks())
+
+
+# --- another domain -------------------------------------------------------------------
+
+
+def supplier_month_insights(spark, folder):
+    """Monthly shipments per nation: return share, leading supplier's share and rolling deviation."""
+    lines, suppliers, nations = (spark.read.parquet(table_path(folder, name)) for name in ("lineitem", "supplier", "nation"))
+    return supplier_insights(conform_shipments(lines, suppliers, nations))

@@ -521,3 +521,125 @@ FROM scored s JOIN latest l ON l.season = s.season AND l.week = s.week AND l.gam
 GROUP BY s.season, s.week, s.game_id, l.home_score, l.away_score, l.loaded_at
 HAVING COUNT(DISTINCT (s.home_score, s.away_score)) >= 2
 """
+
+# --- games, corrected lines and shipments ---------------------------------------------
+
+_GAMES = """
+games AS (
+  SELECT * FROM game_schedule
+  WHERE week BETWEEN 1 AND 18 AND season IS NOT NULL AND away_team IS NOT NULL AND home_team IS NOT NULL
+),
+scores AS (
+  SELECT season, week, away_team, home_team, away_score, home_score
+  FROM games WHERE away_score IS NOT NULL AND home_score IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY season, week, away_team, home_team
+    ORDER BY loaded_at DESC NULLS LAST, away_score DESC, home_score DESC) = 1
+)"""
+
+SEASON_STANDINGS = f"""
+WITH {_GAMES},
+sides AS (
+  SELECT season, away_team AS team, away_score AS own, home_score AS other FROM scores
+  UNION ALL SELECT season, home_team, home_score, away_score FROM scores
+),
+summed AS (
+  SELECT season, team, COUNT(*) AS games, COUNT(*) FILTER (own > other) AS wins, COUNT(*) FILTER (own < other) AS losses,
+         COUNT(*) FILTER (own = other) AS ties, CAST(SUM(own) AS BIGINT) AS points_for, CAST(SUM(other) AS BIGINT) AS points_against
+  FROM sides GROUP BY season, team
+)
+SELECT *, (wins + ties / 2) / games AS win_share,
+       rank() OVER (PARTITION BY season ORDER BY (wins + ties / 2) / games DESC) AS place
+FROM summed
+"""
+
+GAME_RESULTS_WITH_YARDS = f"""
+WITH {_GAMES}, yards AS ({TEAM_WEEK_METRICS})
+SELECT s.season, s.week, away_team, home_team, away_score, home_score,
+       a.team_total_yards AS away_yards, h.team_total_yards AS home_yards,
+       CASE WHEN a.team_total_yards <> h.team_total_yards AND away_score <> home_score
+            THEN (a.team_total_yards > h.team_total_yards) = (away_score > home_score) END AS more_yards_won
+FROM scores s
+LEFT JOIN yards a ON (a.season, a.week, a.team, a.opponent) = (s.season, s.week, away_team, home_team)
+LEFT JOIN yards h ON (h.season, h.week, h.team, h.opponent) = (s.season, s.week, home_team, away_team)
+"""
+
+UPCOMING_GAME_PREVIEW = f"""
+WITH {_GAMES},
+upcoming AS (
+  SELECT season, week, away_team, home_team FROM games GROUP BY ALL
+  HAVING COUNT(*) FILTER (away_score IS NOT NULL AND home_score IS NOT NULL) = 0
+),
+totals AS (SELECT season, week, team, SUM(team_total_yards) AS total FROM ({TEAM_WEEK_METRICS}) GROUP BY ALL),
+form AS (
+  SELECT season, week, team, COUNT(total) AS weeks, AVG(total) AS mean, stddev_samp(total) AS std
+  FROM (
+    SELECT g.season, g.week, g.team, t.total
+    FROM (SELECT season, week, away_team AS team FROM upcoming UNION SELECT season, week, home_team FROM upcoming) g
+    JOIN totals t ON t.season = g.season AND t.team = g.team AND t.week < g.week
+    QUALIFY row_number() OVER (PARTITION BY g.season, g.week, g.team ORDER BY t.week DESC) <= 3)
+  GROUP BY ALL
+)
+SELECT u.season, u.week, away_team, home_team,
+       COALESCE(a.weeks, 0) AS away_weeks, a.mean AS away_avg_yards, a.std AS away_std_yards,
+       COALESCE(h.weeks, 0) AS home_weeks, h.mean AS home_avg_yards, h.std AS home_std_yards
+FROM upcoming u
+LEFT JOIN form a ON (a.season, a.week, a.team) = (u.season, u.week, away_team)
+LEFT JOIN form h ON (h.season, h.week, h.team) = (u.season, u.week, home_team)
+"""
+
+
+def _latest(value: str, usable: str) -> str:
+    return f"(MAX({{'at': loaded_at, 'value': {value}}}) FILTER ({usable})).value"
+
+
+def _latest_yards(column: str) -> str:
+    return f"COALESCE({_latest(_yards(column), f'regexp_matches({column}, {_NUMBER})')}, 0) AS {column}"
+
+
+def _latest_count(column: str) -> str:
+    return f"COALESCE({_latest(column, f'{column} IS NOT NULL')}, 0) AS {column}"
+
+
+CURRENT_PLAYER_LINES = f"""
+WITH current AS (
+  SELECT season, week, player_id,
+         {_latest('recent_team', 'recent_team IS NOT NULL')} AS team,
+         {_latest('opponent_team', 'opponent_team IS NOT NULL')} AS opponent,
+         {_latest('player_display_name', 'player_display_name IS NOT NULL')} AS player_name,
+         {_latest('position', 'position IS NOT NULL')} AS position,
+         {_latest_yards('passing_yards')}, {_latest_count('passing_tds')}, {_latest_count('rushing_attempts')},
+         {_latest_yards('rushing_yards')}, {_latest_count('rushing_tds')}, {_latest_count('receptions')},
+         {_latest_yards('receiving_yards')}, {_latest_count('receiving_tds')},
+         COUNT(DISTINCT loaded_at) AS versions
+  FROM player_game_stats
+  WHERE week BETWEEN 1 AND 18 AND player_id <> '00-0000000'
+  GROUP BY season, week, player_id
+)
+SELECT * EXCLUDE (versions), passing_yards + rushing_yards AS player_total_yards_official, versions FROM current
+"""
+
+SUPPLIER_MONTH_INSIGHTS = """
+WITH shipped AS (
+  SELECT year(l_shipdate) AS year, month(l_shipdate) AS month, n_name AS nation, l_suppkey AS supplier,
+         CASE WHEN isnan(l_quantity) THEN 0 ELSE COALESCE(l_quantity, 0) END AS quantity, l_returnflag AS flag
+  FROM (SELECT DISTINCT * FROM lineitem)
+  JOIN supplier ON s_suppkey = l_suppkey
+  JOIN nation ON n_nationkey = s_nationkey
+  WHERE l_shipdate IS NOT NULL AND n_name IS NOT NULL
+),
+by_supplier AS (
+  SELECT year, month, nation, supplier, COALESCE(SUM(quantity) FILTER (flag = 'R'), 0) AS returned, SUM(quantity) AS total
+  FROM shipped GROUP BY ALL
+),
+by_nation AS (
+  SELECT year, month, nation, SUM(returned) AS returned_quantity, SUM(total) AS total_quantity, MAX(total) AS top_supplier_quantity
+  FROM by_supplier GROUP BY ALL
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, nation, returned_quantity, total_quantity,
+       returned_quantity / NULLIF(total_quantity, 0) AS return_share, top_supplier_quantity,
+       top_supplier_quantity / NULLIF(total_quantity, 0) AS top_supplier_share,
+       COALESCE(top_supplier_quantity / NULLIF(total_quantity, 0) >= 0.45, FALSE) AS high_dependency_flag,
+       stddev_samp(total_quantity) OVER (PARTITION BY nation, year ORDER BY month ROWS 2 PRECEDING) AS rolling_std_total
+FROM by_nation
+"""

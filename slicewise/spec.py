@@ -2,7 +2,8 @@
 
 The operators never hard-code column names: they read them from a
 ``SliceSpec``.  ``FOOTBALL`` is the preset for season / week / team game
-statistics, which is what the stored tables in this project hold.
+statistics, which is what the stored tables in this project hold, and
+``SHIPMENTS`` one for year / month / nation totals of a supply chain.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ class SliceSpec:
     cycle: str = "season"
     period: str = "week"
     group: str = "team"
-    counterpart: str = "opponent"
+    # What a group met in a period; None where groups stand alone.
+    counterpart: str | None = "opponent"
     member_id: str = "player_id"
     member_name: str = "player_name"
     # Component measures and their total (total = first + second component).
@@ -54,3 +56,10 @@ class SliceSpec:
 
 
 FOOTBALL = SliceSpec()
+
+#: Monthly shipments of the nations that suppliers belong to.
+SHIPMENTS = SliceSpec(
+    cycle="year", period="month", group="nation", counterpart=None, member_id="supplier", member_name="supplier",
+    first_component="returned_quantity", second_component="kept_quantity", member_total="total_quantity",
+    first_period=1, last_period=12,
+)

@@ -13,6 +13,9 @@ LANDED_TABLES = [
     "stored_insights",
     "stored_volatility",
     "load_requests",
+    "lineitem",
+    "supplier",
+    "nation",
 ]
 
 
