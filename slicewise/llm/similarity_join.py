@@ -86,6 +86,11 @@ def _extension(size: Column) -> Column:
     return F.floor(EXTENSION + size * EXTENSION_SHARE)
 
 
+def _reach(size: Column) -> Column:
+    """The extension of the largest similar set: as far as any partner's prefix asks for matches."""
+    return _extension(F.ceil(size * 100 / SIMILARITY_PERCENT))
+
+
 def _least_overlap(a_size: str, b_size: str) -> Column:
     """Tokens that two similar sets of these sizes share, at least."""
     return F.ceil((F.col(a_size) + F.col(b_size)) * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT) - 1e-9)
@@ -104,7 +109,7 @@ def similar_groups(documents: DataFrame, id: str = "doc_id", text: str = "text")
             "id",
             "size",
             F.xxhash64("tokens", "size").alias("set"),
-            F.slice("tokens", 1, (_prefix(F.col("size")) + _extension(F.col("size"))).cast("int")).alias("prefix"),
+            F.slice("tokens", 1, (_prefix(F.col("size")) + _reach(F.col("size"))).cast("int")).alias("prefix"),
         ),
         "sets",
     )
@@ -134,7 +139,8 @@ def _prefix_lengths(postings: DataFrame) -> DataFrame:
     """Per document the ``matches`` its prefix asks for, its ``end`` and its number of ``frequent`` tokens.
 
     Of the possible prefixes the one that asks for most infrequent tokens is taken.  ``matches`` is
-    NULL where frequent tokens fill every prefix within the extension; then the longest is used.
+    NULL where frequent tokens fill every prefix within the extension; then the longest is used, which
+    holds what larger partners ask for.
     """
     places = postings.groupBy("id", "size").agg(F.collect_list(F.when(F.col("uses") > FREQUENT, F.col("at"))).alias("places"))
     size, base = F.col("size"), _prefix(F.col("size"))
@@ -144,12 +150,11 @@ def _prefix_lengths(postings: DataFrame) -> DataFrame:
         frequent = F.size(F.filter("places", lambda at: at < end))
         return F.struct((matches - frequent).alias("needed"), matches.alias("matches"), end.alias("end"), frequent.alias("frequent"))
 
-    # No document asks for more matches than the longest prefix of its smallest possible partner holds.
-    longest = F.least(_extension(needed_overlap(size)) + 1, needed_overlap(size))
+    longest = F.least(_extension(size) + 1, needed_overlap(size))
     best = F.array_max(F.transform(F.sequence(F.lit(1).cast("bigint"), longest), option))
     return places.withColumn("best", best).select(
         "id", F.when(F.col("best.needed") > 0, F.col("best.matches")).alias("matches"), "best.needed",
-        F.when(F.col("best.needed") > 0, F.col("best.end")).otherwise(F.least(base + _extension(size), size)).alias("end"),
+        F.when(F.col("best.needed") > 0, F.col("best.end")).otherwise(F.least(base + _reach(size), size)).alias("end"),
         F.when(F.col("best.needed") > 0, F.col("best.frequent")).otherwise(F.size("places")).alias("frequent"),
     )
 
