@@ -134,8 +134,11 @@ class Spectrum:
 
     def leading(self, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` largest eigenvalues and their unit eigenvectors, as rows."""
+        count = min(count, len(self.matrix))
+        if not self.size:  # nothing varies, and any directions serve
+            return np.zeros(count), np.eye(len(self.matrix))[:count]
         values, vectors = [], np.empty((0, len(self.matrix)))
-        for number in range(1, min(count, len(self.matrix)) + 1):
+        for number in range(1, count + 1):
             value, vector = self._find(number, vectors)
             values.append(value)
             vectors = np.vstack([vectors, vector])

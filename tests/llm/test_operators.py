@@ -5,6 +5,8 @@ Texts, credentials, personal data and chat turns below are made up for the tests
 
 from __future__ import annotations
 
+import glob
+import gzip
 import hashlib
 import os
 import random
@@ -260,6 +262,23 @@ purpose with or without fee is hereby granted, provided that the above
 copyright notice and this permission notice appear in all copies."""
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("# SPDX-License-Identifier: MIT", ["MIT"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("License: Apache-2.0", ["Apache-2.0"]),
+        ("You may use it under the terms of the MIT License.", ["MIT"]),
+        ("The code is MIT licensed.", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Licensed under either of\n * Apache-2.0\n * MIT License", ["Apache-2.0", "MIT"]),
+        ("We discussed the MIT License and the Apache License, Version 2.0.", []),
+    ],
+)
+def test_tags_notices_and_choices(text, licenses):
+    assert [name for name, _, _ in licenses_in_text(text)] == licenses
+
+
 @pytest.mark.parametrize(
     ("text", "license"),
     [
@@ -297,3 +316,9 @@ def test_archives_give_every_page_back(spark):
         assert got[page].payload_digest == hashlib.sha1((html or "").encode()).hexdigest()
         assert (got[page].record_type, got[page].refers_to) == (("revisit", 9) if page in (1, 2) else ("response", None))
         assert bytes(got[page].payload) == (b"" if page in (1, 2) else (html or "").encode())
+    for path in glob.glob(f"{folder.removeprefix('file:')}/records/*.warc.gz"):
+        with gzip.open(path) as file:
+            heads = [part.partition(b"\r\n\r\n")[0] for part in file.read().split(b"WARC/1.1\r\n")[1:]]
+        for head in heads:
+            assert all(name in head for name in (b"WARC-Record-ID: ", b"WARC-Date: ", b"WARC-Type: ", b"Content-Length: "))
+            assert (b"WARC-Profile: " in head) == (b"WARC-Type: revisit" in head)
