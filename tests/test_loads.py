@@ -202,3 +202,22 @@ def test_load_requests_apply_once_and_resume(spark, scratch):
     log = loads.apply_load_requests(spark, more, raw, wh).collect()
     assert [(r.request_id, r.outcome) for r in log] == [(4, "applied")]
     assert sorted({r.week for r in wh.team_weeks.read(spark).collect()}) == [1, 2, 4, 5]
+
+
+def test_a_run_stopped_before_its_log_is_resumed(spark, scratch, monkeypatch):
+    raw, wh = raw_lines(spark), Warehouse(scratch)
+    requests = _requests(spark, [(2030, None, "1-2"), (2030, 4, None)])
+    replace = loads.replace_team_week_slices
+
+    def stop_after_write(*arguments):
+        replace(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(loads, "replace_team_week_slices", stop_after_write)
+    with pytest.raises(InterruptedError):
+        loads.apply_load_requests(spark, requests, raw, wh)
+    written = sorted(map(tuple, wh.team_weeks.read(spark).collect()))
+    monkeypatch.setattr(loads, "replace_team_week_slices", replace)
+    assert {r.request_id for r in loads.apply_load_requests(spark, requests, raw, wh).collect()} == {1, 2}
+    assert sorted(map(tuple, wh.team_weeks.read(spark).collect())) == written != []
+    assert loads.apply_load_requests(spark, requests, raw, wh).count() == 0
