@@ -70,6 +70,12 @@ def _stamp_cycle(df: DataFrame, spec: SliceSpec, seasons: Iterable[int] | None)
     return df.withColumn(spec.cycle, F.lit(int(chosen[0])))
 
 
+def dated_player_lines(raw: DataFrame, seasons: Iterable[int] | None = None, weeks: tuple[int, int] | None = None, spec: SliceSpec = FOOTBALL) -> DataFrame:
+    """Distinct conformed lines with ``since``, the time at which each was first loaded."""
+    lines = _player_lines(raw, seasons, weeks, spec, "loaded_at")
+    return lines.groupBy(*PLAYER_LINES.fieldNames()).agg(F.min("loaded_at").alias("since"))
+
+
 def conform_player_lines(
     raw: DataFrame,
     seasons: Iterable[int] | None = None,
@@ -83,6 +89,11 @@ def conform_player_lines(
     parsed and truncated toward zero; junk and NULL measures become 0.  The
     official total is passing + rushing yards; receiving is excluded.
     """
+    return _player_lines(raw, seasons, weeks, spec).distinct()
+
+
+def _player_lines(raw: DataFrame, seasons: Iterable[int] | None, weeks: tuple[int, int] | None, spec: SliceSpec, *kept: str) -> DataFrame:
+    """Every raw line conformed, repeated ones included, with the ``kept`` columns as delivered."""
     df = unique_columns(raw)
     if spec.period not in df.columns:
         raise ValueError(f"player lines have no '{spec.period}' column")
@@ -108,10 +119,10 @@ def conform_player_lines(
     for m in MEASURES:
         value = whole_number(F.col(m), types[m]) if m in cols else F.lit(0).cast("bigint")
         out.append(value.alias(m))
-    lines = df.select(*out).withColumn(
+    lines = df.select(*out, *kept).withColumn(
         "player_total_yards_official", F.col(spec.first_component) + F.col(spec.second_component)
     )
-    return lines.select(*PLAYER_LINES.fieldNames()).distinct()
+    return lines.select(*PLAYER_LINES.fieldNames(), *kept)
 
 
 def conform_schedule(

@@ -32,18 +32,23 @@ def final_scores(schedule: DataFrame, spec: SliceSpec = FOOTBALL) -> DataFrame:
     return scored.groupBy(*GAME).agg(last).select(*GAME, "last.away_score", "last.home_score")
 
 
+def sides_of(scores: DataFrame) -> DataFrame:
+    """Two rows per game, one as each team sees it: its ``opponent``, its ``own`` score and the ``other``."""
+
+    def side(team: str, opponent: str, own: str, other: str) -> Column:
+        return F.struct(F.col(team).alias("team"), F.col(opponent).alias("opponent"), F.col(own).alias("own"), F.col(other).alias("other"))
+
+    away, home = ("away_team", "home_team", "away_score", "home_score"), ("home_team", "away_team", "home_score", "away_score")
+    return scores.select("season", "week", F.inline(F.array(side(*away), side(*home))))
+
+
 def standings(scores: DataFrame) -> DataFrame:
     """Wins, losses, ties, points and place of every team and season with a played game.
 
     A place counts the teams with a higher share of wins.  Those are counted per distinct share, of
     which a season has few however many teams it has.
     """
-
-    def side(team: str, own: str, other: str) -> Column:
-        return F.struct(F.col(team).alias("team"), F.col(own).alias("own"), F.col(other).alias("other"))
-
-    sides = scores.select("season", F.inline(F.array(side("away_team", "away_score", "home_score"), side("home_team", "home_score", "away_score"))))
-    table = sides.groupBy("season", "team").agg(
+    table = sides_of(scores).groupBy("season", "team").agg(
         F.count("*").alias("games"),
         F.count_if(F.col("own") > F.col("other")).alias("wins"),
         F.count_if(F.col("own") < F.col("other")).alias("losses"),

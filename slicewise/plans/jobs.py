@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slicewise.operators.conform import conform_player_lines
+from slicewise.operators.repair import placed_lines, repaired_team_weeks
 from slicewise.operators.trends import rolling_deviation
 from slicewise.plans.loads import build_marts, load_games, load_player_lines, present_seasons, publish_reports, slice_range
-from slicewise.plans.store import replace_seasons
+from slicewise.plans.store import replace_seasons, replace_slices
 from slicewise.plans.tables import Inputs
 from slicewise.plans.warehouse import Warehouse
 from slicewise.plans.workspace import run_dir
@@ -79,6 +81,22 @@ def quarantine_unmatched_lines(
     return wh.unmatched_lines.read(spark)
 
 
+def repair_team_weeks(
+    spark: SparkSession, folder: str, seasons=None, weeks: tuple[int, int] | None = None
+) -> DataFrame:
+    """Team-weeks with teams and opponents corrected from the schedule.
+
+    Lines that the schedule can't place either are written to the quarantine table.
+    """
+    t = Inputs(spark, folder)
+    raw = t.raw_player_stats()
+    wh = Warehouse(run_dir(spark, "repaired-team-weeks"))
+    placed = placed_lines(conform_player_lines(raw, seasons, weeks), t.raw_schedule())
+    unresolved = placed.where("team is null").select(*wh.unmatched_lines.schema.fieldNames())
+    replace_slices(spark, wh.unmatched_lines, unresolved, slice_range(raw, seasons, weeks).slices)
+    return repaired_team_weeks(placed)
+
+
 def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     """One Markdown report for every slice of the stored team-weeks, written as text files."""
     t = Inputs(spark, folder)

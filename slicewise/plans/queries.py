@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from slicewise.operators import insights as findings
 from slicewise.operators import fixtures, rankings, requests, validation
-from slicewise.operators.conform import conform_player_lines
+from slicewise.operators.conform import conform_player_lines, dated_player_lines
 from slicewise.operators.corrections import current_lines
+from slicewise.operators.history import team_week_history as history_of_team_weeks
 from slicewise.operators.mart import unified_view
 from slicewise.operators.metrics import leaders, team_week_insights, team_week_metrics
+from slicewise.operators.outcomes import insight_outcomes, leader_absence
 from slicewise.operators.report import consistency_board
 from slicewise.operators.shipments import conform_shipments, supplier_insights
 from slicewise.operators.trends import rolling_deviation, week_over_week
@@ -376,6 +378,22 @@ def upcoming_game_preview(spark, folder):
     return fixtures.preview(games, build_team_week_metrics(spark, folder))
 
 
+def team_week_history(spark, folder):
+    """Every earlier state of the team-week totals with the time it held."""
+    return history_of_team_weeks(dated_player_lines(Inputs(spark, folder).raw_player_stats()))
+
+
+def insights_against_results(spark, folder):
+    """How often teams found dependent, pass-heavy, run-heavy or consistent won, beside the others."""
+    scores = fixtures.final_scores(Inputs(spark, folder).raw_schedule())
+    return insight_outcomes(scores, build_team_week_insights(spark, folder))
+
+
+def leader_absence_impact(spark, folder):
+    """Yards of every team with and without its leading player of the season."""
+    return leader_absence(conformed_lines(spark, folder))
+
+
 def opponent_adjusted_ratings(spark, folder):
     """Offense and defense of every team and season, allowing for the opponents it met."""
     return adjusted_ratings(Inputs(spark, folder).team_weeks())

@@ -31,12 +31,13 @@ conformed AS (
          COALESCE(rushing_attempts, 0) AS rushing_attempts,
          {_yards('rushing_yards')} AS rushing_yards, COALESCE(rushing_tds, 0) AS rushing_tds,
          COALESCE(receptions, 0) AS receptions,
-         {_yards('receiving_yards')} AS receiving_yards, COALESCE(receiving_tds, 0) AS receiving_tds
+         {_yards('receiving_yards')} AS receiving_yards, COALESCE(receiving_tds, 0) AS receiving_tds,
+         loaded_at
   FROM player_game_stats
   WHERE season IS NOT NULL AND week BETWEEN 1 AND 18
 ),
 lines AS (
-  SELECT DISTINCT *, passing_yards + rushing_yards AS player_total_yards_official FROM conformed
+  SELECT DISTINCT * EXCLUDE (loaded_at), passing_yards + rushing_yards AS player_total_yards_official FROM conformed
 )"""
 
 _METRICS = """
@@ -643,3 +644,103 @@ SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, nation, r
        stddev_samp(total_quantity) OVER (PARTITION BY nation, year ORDER BY month ROWS 2 PRECEDING) AS rolling_std_total
 FROM by_nation
 """
+
+# --- history, repair and outcomes -----------------------------------------------------
+
+# Every state is summed anew from the lines loaded until then.
+TEAM_WEEK_HISTORY = f"""
+WITH {_LINES},
+dated AS (
+  SELECT * EXCLUDE (loaded_at), MIN(loaded_at) AS since
+  FROM conformed WHERE team IS NOT NULL AND opponent IS NOT NULL GROUP BY ALL
+),
+instants AS (SELECT DISTINCT season, week, team, opponent, since AS valid_from FROM dated),
+states AS (
+  SELECT season, week, team, opponent,
+         CAST(SUM(passing_yards) AS BIGINT) AS team_pass_yards, CAST(SUM(rushing_yards) AS BIGINT) AS team_rush_yards,
+         CAST(SUM(receiving_yards) AS BIGINT) AS team_receiving_yards, CAST(SUM(passing_tds) AS BIGINT) AS team_pass_tds,
+         CAST(SUM(rushing_tds) AS BIGINT) AS team_rush_tds, CAST(SUM(receiving_tds) AS BIGINT) AS team_receiving_tds,
+         CAST(SUM(passing_yards) + SUM(rushing_yards) AS BIGINT) AS team_total_yards, valid_from
+  FROM instants JOIN dated USING (season, week, team, opponent)
+  WHERE since <= valid_from
+  GROUP BY season, week, team, opponent, valid_from
+),
+compared AS (
+  SELECT *, [team_pass_yards, team_rush_yards, team_receiving_yards, team_pass_tds, team_rush_tds, team_receiving_tds] AS measures
+  FROM states
+),
+periods AS (
+  SELECT * EXCLUDE (measures) FROM compared
+  QUALIFY measures IS DISTINCT FROM lag(measures) OVER (PARTITION BY season, week, team, opponent ORDER BY valid_from)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY season, week, team, opponent ORDER BY valid_from) AS valid_to FROM periods
+"""
+
+REPAIRED_TEAM_WEEKS = f"""
+WITH {_LINES},
+fixtures AS (SELECT DISTINCT season, week, away_team, home_team FROM game_schedule WHERE away_team <> home_team),
+sides AS (
+  SELECT season, week, away_team AS code, home_team AS met FROM fixtures
+  UNION ALL SELECT season, week, home_team, away_team FROM fixtures
+),
+placed AS (SELECT season, week, code, MIN(met) AS met FROM sides GROUP BY season, week, code HAVING COUNT(*) = 1),
+resolved AS (
+  SELECT l.* EXCLUDE (game_id, team, opponent), COALESCE(l.team, o.met) AS team,
+         CASE WHEN l.team IS NULL THEN l.opponent ELSE t.met END AS opponent,
+         l.team IS NULL OR l.opponent IS DISTINCT FROM t.met AS corrected
+  FROM lines l
+  LEFT JOIN placed t ON (t.season, t.week, t.code) = (l.season, l.week, l.team)
+  LEFT JOIN placed o ON (o.season, o.week, o.code) = (l.season, l.week, l.opponent)
+  WHERE l.team IS NOT NULL OR o.code IS NOT NULL
+),
+merged AS (SELECT * EXCLUDE (corrected), COUNT(*) FILTER (corrected) AS corrected FROM resolved GROUP BY ALL)
+SELECT season, week, team, MIN(opponent) AS opponent,
+       CAST(SUM(passing_yards) AS BIGINT) AS team_pass_yards, CAST(SUM(rushing_yards) AS BIGINT) AS team_rush_yards,
+       CAST(SUM(receiving_yards) AS BIGINT) AS team_receiving_yards,
+       CAST(SUM(passing_yards) + SUM(rushing_yards) AS BIGINT) AS team_total_yards, CAST(SUM(corrected) AS BIGINT) AS corrected_lines
+FROM merged GROUP BY season, week, team
+"""
+
+INSIGHTS_AGAINST_RESULTS = f"""
+WITH {_GAMES}, found AS ({TEAM_WEEK_INSIGHTS}),
+judged AS (
+  SELECT season, week, team, opponent, top_player_share >= 0.45 AS dependency, pass_share >= 0.75 AS pass_heavy,
+         pass_share <= 0.45 AS run_heavy,
+         round(STDDEV_SAMP(team_total_yards) OVER (
+           PARTITION BY season, team ORDER BY week, opponent ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 6) <= 15 AS consistent
+  FROM found
+),
+sides AS (
+  SELECT season, week, away_team AS team, home_team AS opponent, (sign(away_score - home_score) + 1) / 2 AS won FROM scores
+  UNION ALL SELECT season, week, home_team, away_team, (sign(home_score - away_score) + 1) / 2 FROM scores
+),
+met AS (FROM sides LEFT JOIN judged USING (season, week, team, opponent)),
+ruled AS (
+  SELECT season, won, 'dependency' AS rule, dependency AS holds FROM met
+  UNION ALL SELECT season, won, 'pass_heavy', pass_heavy FROM met
+  UNION ALL SELECT season, won, 'run_heavy', run_heavy FROM met
+  UNION ALL SELECT season, won, 'consistent', consistent FROM met
+)
+SELECT season, rule, COUNT(*) FILTER (holds) AS sides, AVG(won) FILTER (holds) AS win_share,
+       COUNT(*) FILTER (NOT holds) AS other_sides, AVG(won) FILTER (NOT holds) AS other_win_share
+FROM ruled GROUP BY season, rule
+"""
+
+LEADER_ABSENCE_IMPACT = f"""
+WITH {_LINES}, {_METRICS},
+totals AS (SELECT season, team, week, SUM(team_total_yards) AS yards FROM metrics GROUP BY season, team, week),
+summed AS (
+  SELECT season, team, player_id, SUM(player_total_yards_official) AS total
+  FROM lines WHERE team IS NOT NULL AND player_id <> '00-0000000' GROUP BY season, team, player_id
+),
+leader AS (FROM summed QUALIFY row_number() OVER (PARTITION BY season, team ORDER BY total DESC, player_id) = 1),
+played AS (SELECT DISTINCT season, team, player_id, week, TRUE AS present FROM lines),
+weeks AS (
+  SELECT season, team, player_id, yards, COALESCE(present, FALSE) AS present
+  FROM leader LEFT JOIN totals USING (season, team) LEFT JOIN played USING (season, team, player_id, week)
+)
+SELECT season, team, player_id, COUNT(yards) FILTER (present) AS weeks_with, COUNT(yards) FILTER (NOT present) AS weeks_without,
+       AVG(yards) FILTER (present) AS avg_yards_with, AVG(yards) FILTER (NOT present) AS avg_yards_without,
+       AVG(yards) FILTER (present) - AVG(yards) FILTER (NOT present) AS yards_lost
+FROM weeks GROUP BY season, team, player_id
+"""

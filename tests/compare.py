@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -30,6 +31,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, list):
         return tuple(v)
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc)  # one without a zone is in local time
     return v
 
 
