@@ -12,9 +12,11 @@ Equal sets are joined once, through their smallest document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
@@ -39,6 +41,10 @@ FREQUENT = 64
 EXTENSION = 12
 EXTENSION_SHARE = 1 / 16
 
+#: Counters (2 MB) that estimate how many sets hold a token.  They only order tokens: a shared counter costs
+#: time, never a link.
+COUNTERS = 1 << 18
+
 #: Up to this many document ids (16 MB) are sent to all executors to pick out the texts to verify.
 BROADCAST_IDS = 2_000_000
 
@@ -66,13 +72,44 @@ def shingles(text: Column) -> Column:
 
     @arrow_udf("array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
-        sets = [shingles_of(text.as_py() or b"") for text in texts]
-        ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
+        return _lists([shingles_of(text.as_py() or b"") for text in texts])
 
     return hashed(text.cast("binary"))
 
 
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.empty(0, np.int64)])))
+
+
+def _counts(sets: DataFrame) -> np.ndarray:
+    """Per counter how many tokens of all sets fall to it: at least the number of sets that hold any one of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "tokens"])
+
+    found = sets.select("tokens").mapInArrow(count, "counter bigint, tokens bigint").groupBy("counter").agg(F.sum("tokens").alias("tokens"))
+    found, counts = found.toArrow(), np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["tokens"].to_numpy()
+    return counts
+
+
+def _rarest_first(sets: DataFrame) -> Column:
+    """The ``tokens`` of each set in one order common to all sets, in which rare tokens mostly come first."""
+    shared = sets.sparkSession.sparkContext.broadcast(_counts(sets))
+
+    @arrow_udf("array<bigint>")
+    def ordered(sets: pa.Array) -> pa.Array:
+        tokens = [one.values.to_numpy() for one in sets]
+        return _lists([one[np.lexsort((one, shared.value[one & (COUNTERS - 1)]))] for one in tokens])
+
+    return ordered("tokens")
+
+
 def needed_overlap(size: Column) -> Column:
     """Tokens that a set of this size shares with any similar one, at least."""
     return F.ceil(size * SIMILARITY_PERCENT / 100)
@@ -190,12 +227,10 @@ def _crowded_links(texts: DataFrame, crowded: DataFrame) -> DataFrame:
     leave apart are compared.
     """
     sets = stored(_sets_of(texts, crowded), "crowded")
-    tokens = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    counted = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("uses")), "token")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "token"))
     # The first token that two sets share has none in common before it, and enough tokens from there on.
-    ranked = counted.withColumn("left", F.col("size") - rank + 1).where("uses > 1").where(F.col("left") >= needed_overlap(F.col("size")))
-    places = stored(ranked.select("id", "size", "token", "left"), "places")
+    rare = sets.select("id", F.size("tokens").alias("size"), _rarest_first(sets).alias("tokens"))
+    rare = rare.select("id", "size", F.posexplode(F.slice("tokens", 1, _prefix(F.col("size")).cast("int"))).alias("at", "token"))
+    places = stored(rare.select("id", "size", "token", (F.col("size") - F.col("at")).alias("left")), "places")
     leaders = places.groupBy("token").agg(F.min("id").alias("b"))
     first = _verified(texts, places.join(leaders, "token").where("id <> b").select(F.col("id").alias("a"), "b"))
     first = stored(first, "links")
