@@ -97,20 +97,27 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
-    good: Gaussian
-    bad: Gaussian
+    """Both classes; one without examples is None."""
+
+    good: Gaussian | None
+    bad: Gaussian | None
 
     def score(self, values: Column) -> Column:
-        """Probability of the good class, between 0 and 1, from a text's statistics."""
+        """Probability of the good class, between 0 and 1, from a text's statistics.
+
+        Without bad examples nothing speaks against a text, and every score is 1; with bad ones only it is 0.
+        """
+        if self.bad is None or self.good is None:
+            return F.lit(1.0 if self.bad is None else 0.0)
         odds = self.good.log_density(values) - self.bad.log_density(values)
         return 1 / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), odds))))
 
 
-def fit(examples: DataFrame, values: str = "statistics", label: str = "label") -> QualityModel:
+def fit(examples: DataFrame, values: str = "statistics", label: str = "label", allow_missing: bool = False) -> QualityModel:
     """Fit both classes on all examples labelled 1 or 0; other labels are left out.
 
     One aggregation gathers counts, sums and sums of products; the driver gets two rows.  Raises
-    ``ValueError`` where a class has no example.
+    ``ValueError`` where a class has no example, unless ``allow_missing``.
     """
     size = range(len(STATISTICS))
     sums = [F.sum(F.col(values)[i]) for i in size]
@@ -124,6 +131,6 @@ def fit(examples: DataFrame, values: str = "statistics", label: str = "label") -
         squares[np.tril_indices(len(size))] = row.products
         squares += np.tril(squares, -1).T
         classes[row.label] = Gaussian.fit(row["count"], np.array(row.sums), squares)
-    if classes.keys() != {0, 1}:
+    if classes.keys() != {0, 1} and not allow_missing:
         raise ValueError("quality needs examples of both labels")
-    return QualityModel(classes[1], classes[0])
+    return QualityModel(classes.get(1), classes.get(0))

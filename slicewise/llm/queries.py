@@ -95,7 +95,7 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_quality(measured: DataFrame, labels: DataFrame) -> QualityModel:
     examples = measured.select("doc_id", "statistics").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return fit(examples)
+    return fit(examples, allow_missing=True)
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,15 @@ def test_quality_separates_prose_from_junk(spark):
         fit(measured.withColumn("label", F.lit(1)))
 
 
+@pytest.mark.parametrize("labels, score", [([], 1.0), ([1, 1, None], 1.0), ([0, None], 0.0)])
+def test_quality_without_examples_of_a_class(spark, labels, score):
+    texts = spark.createDataFrame([(i, "some words", label) for i, label in enumerate(labels)], "id int, text string, label int")
+    measured = texts.withColumn("statistics", statistics(F.col("text")))
+    model = fit(measured, allow_missing=True)
+    assert {row[0] for row in measured.select(model.score(F.col("statistics"))).collect()} <= {score}
+    assert spark.range(1).select(model.score(F.array())).first()[0] == score
+
+
 def test_fingerprints_estimate_similarity(spark):
     base = words(1, 400)
     texts = [" ".join(base), " ".join(base[:300] + words(2, 100)), " ".join(words(3, 400)), "", None, "one", "two"]
