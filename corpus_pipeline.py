@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) ->
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null").where(~held_out(F.col("doc_id")))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_EXAMPLES).select("doc_id", F.col("quality").alias("label"))
     examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    model = fit(examples.select("label", statistics(F.col("text")).alias("statistics")))
+    model = fit(examples.select("label", statistics(F.col("text")).alias("statistics")), allow_missing=True)
     measured = documents.select(F.struct("*").alias("document"), statistics(F.col("text")).alias("statistics"))
     return measured.where(model.score(F.col("statistics")) >= THRESHOLD).select("document.*")
 
