@@ -1,10 +1,12 @@
 """Offense and defense ratings that allow for the opponents met: regularised least squares per season.
 
-A team's yards are taken as the season's mean plus its own offense plus its opponent's defense.  The
-normal equations link every team with those it met and are solved for all seasons at once by conjugate
-gradients: each step is one join of the stored matchups with the current vector and one sum per team,
-so no season has to fit in a task.  The steps follow Chronopoulos and Gear, which needs both scalar
-products of a step at the same time and so reads the vectors once.
+A team's yards are taken as the season's mean plus its own offense plus its opponent's defense.  Given
+all offenses, each defense follows from the games against it, so only the offenses are solved for, of
+all seasons at once, by conjugate gradients.  This takes half the steps that both sides together would.
+Each step sends the teams' values to their opponents and back.  The matchups are kept dealt by either
+side, so only sums move between tasks, and no season has to fit in a task.  The steps follow
+Chronopoulos and Gear, which needs both scalar products of a step at the same time and so reads the
+vectors once.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from slicewise.plans.workspace import run_dir
 #: Relative size of the remaining error, squared, at which a season is solved.
 PRECISION = 1e-24
 STEPS = 500
+#: Matchups that one task multiplies in a step.
+MATCHUPS_A_TASK = 250_000
 
 
 def adjusted_ratings(team_weeks: DataFrame) -> DataFrame:
@@ -39,23 +43,33 @@ def adjusted_ratings(team_weeks: DataFrame) -> DataFrame:
         return F.create_map(*(F.lit(entry) for pair in values.items() for entry in pair))[F.col("season")] if values else F.lit(None).cast("double")
 
     met = rows.groupBy("season", "team", "opponent").agg(F.count("*").alias("games"), F.sum(F.col("yards") - by_season(means)).alias("excess"))
-    # Unknowns are the two sides of every code: its offense and its defense.
-    sides = F.array(
-        F.struct(F.lit("offense").alias("side"), F.col("team").alias("code"), F.lit("defense").alias("other_side"), F.col("opponent").alias("other")),
-        F.struct(F.lit("defense").alias("side"), F.col("opponent").alias("code"), F.lit("offense").alias("other_side"), F.col("team").alias("other")),
-    )
-    links = stored(met.select("season", "games", "excess", F.inline(sides)), "links")
-    node = ["season", "side", "code"]
-    state = links.groupBy(*node).agg(F.sum("games").alias("games"), F.sum("excess").alias("r"))
-    state = stored(state.select("*", *(F.lit(0.0).alias(name) for name in ("x", "p", "s"))), "step-0")
+    met = stored(met, "matchups")
+    team, opponent = ["season", "team"], ["season", "opponent"]
+    # What a defense is made of: the excess against it over its games and one.
+    against = met.groupBy(*opponent).agg((F.sum("games") + 1).alias("weight"), F.sum("excess").alias("allowed"))
+    links = stored(met.dropna(subset=["season", "team", "opponent"]).join(against, opponent).withColumn("share", F.col("games") / F.col("weight")), "links")
+    parts = links.count() // MATCHUPS_A_TASK + 1
+    by_team = links.select(*team, "opponent", "games").repartition(parts, *team).persist()
+    by_opponent = links.select(*opponent, "team", "share").repartition(parts, *opponent).persist()
+
+    def gained_against(values: DataFrame, name: str) -> DataFrame:
+        """Per opponent, the sum of a value of the teams it met, once for each game."""
+        gained = by_team.join(values.select(*team, name), team).select(*opponent, (F.col("games") * F.col(name)).alias("gained"))
+        # Dealt as the matchups are, so that these need not move to be joined with the sums.
+        return gained.repartition(parts, *opponent).groupBy(*opponent).agg(F.sum("gained").alias("gained"))
+
+    state = met.groupBy(*team).agg(F.sum("games").alias("games"), F.sum("excess").alias("excess"))
+    state = state.join(links.groupBy(*team).agg(F.sum(F.col("share") * F.col("allowed")).alias("expected")), team)
+    state = state.select(*team, "games", (F.col("excess") - F.col("expected")).alias("r"), *(F.lit(0.0).alias(name) for name in ("x", "p", "s")))
+    state = stored(state, "step-0")
 
     first, before, scale = {}, {}, {}
     for step in range(1, STEPS):
         # z is the residual r over the diagonal; w is the matrix times z.
         weighed = state.withColumn("z", F.col("r") / (F.col("games") + 1))
-        sent = weighed.select("season", F.col("side").alias("other_side"), F.col("code").alias("other"), F.col("z").alias("other_z"))
-        reached = links.join(sent, ["season", "other_side", "other"]).groupBy(*node).agg(F.sum(F.col("games") * F.col("other_z")).alias("w"))
-        state = stored(weighed.join(reached, node).withColumn("w", F.col("w") + (F.col("games") + 1) * F.col("z")), f"step-{step}")
+        returned = by_opponent.join(gained_against(weighed, "z"), opponent).groupBy(*team).agg(F.sum(F.col("share") * F.col("gained")).alias("returned"))
+        w = (F.col("games") + 1) * F.col("z") - F.col("returned")
+        state = stored(weighed.join(returned, team).withColumn("w", w).drop("returned"), f"step-{step}")
         products = state.groupBy("season").agg(F.sum(F.col("r") * F.col("z")).alias("rz"), F.sum(F.col("w") * F.col("z")).alias("wz")).collect()
         alpha, beta = {}, {}
         for season, rz, wz in products:
@@ -73,9 +87,12 @@ def adjusted_ratings(team_weeks: DataFrame) -> DataFrame:
     else:
         raise ArithmeticError("ratings did not converge")
 
-    def of(side: str, column: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("side") == side, F.col(column))), F.lit(0))
-
-    rated = state.groupBy("season", F.col("code").alias("team")).agg(of("offense", "games").alias("games"), of("offense", "x").alias("o"), of("defense", "x").alias("d"))
+    defenses = gained_against(state, "x").join(against, opponent)
+    sides = state.select(*team, "games", F.col("x").alias("o"), F.lit(None).cast("double").alias("d")).union(
+        defenses.select(*opponent, F.lit(None).cast("bigint"), F.lit(None).cast("double"), (F.col("allowed") - F.col("gained")) / F.col("weight"))
+    )
+    rated = stored(sides.groupBy(*team).agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("games", "o", "d"))), "ratings")
+    by_team.unpersist()
+    by_opponent.unpersist()
     mean = by_season(means)
     return rated.select("season", "team", "games", (mean + F.col("o")).alias("adjusted_yards"), (mean + F.col("d")).alias("adjusted_yards_allowed"))

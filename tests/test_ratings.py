@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from slicewise.plans import ratings
 from slicewise.plans.queries import opponent_adjusted_ratings
 from slicewise.plans.ratings import adjusted_ratings
 from slicewise.plans.tables import Inputs
@@ -28,9 +29,9 @@ def dense(rows):
     return found
 
 
-def check(ratings, rows):
+def check(found, rows):
     expected = dense(rows)
-    got = {(r.season, r.team): (r.games, r.adjusted_yards, r.adjusted_yards_allowed) for r in ratings.collect()}
+    got = {(r.season, r.team): (r.games, r.adjusted_yards, r.adjusted_yards_allowed) for r in found.collect()}
     assert got.keys() == expected.keys()
     for key, values in got.items():
         assert values == pytest.approx(expected[key], rel=1e-9, abs=1e-7)
@@ -49,3 +50,9 @@ def test_ratings_of_stored_seasons(spark, folder):
     folder = data_folder(folder)
     rows = [tuple(r) for r in Inputs(spark, folder).team_weeks().select("season", "team", "opponent", "team_total_yards").collect()]
     check(opponent_adjusted_ratings(spark, folder), rows)
+
+
+def test_ratings_take_a_step_per_team_not_per_side(spark, monkeypatch):
+    rows = [(2030, a, b, 200 + 13 * i * j % 170) for i, a in enumerate("ABCDEFG", 1) for j, b in enumerate("ABCDEFG", 2) if a != b and (i * j) % 3 != 1]
+    monkeypatch.setattr(ratings, "STEPS", 11)
+    check(adjusted_ratings(spark.createDataFrame(rows, "season int, team string, opponent string, team_total_yards bigint")), rows)
