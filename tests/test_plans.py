@@ -121,3 +121,11 @@ def test_every_window_is_partitioned(spark, query):
     for spec in specs:
         first = spec.split(",")[0]
         assert not re.search(r"\b(ASC|DESC)\b", first), spec
+
+
+def test_scan_tasks_hold_no_player_lines(spark):
+    # Repeats are looked for after one shuffle, in partitions whose size does not depend on the files.
+    plan = plan_of(conform_player_lines(Inputs(spark, data_folder("sf0.001")).raw_player_stats()))
+    tree = plan.split("\n\n")[0]
+    assert len(re.findall(r"\bExchange\b", tree)) == 1
+    assert "Aggregate" in tree and "Aggregate" not in tree.split("Exchange")[1]
