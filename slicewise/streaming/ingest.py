@@ -6,12 +6,11 @@ the state needed for that, and unbounded ``dropDuplicates`` state would
 grow with the whole history.  Instead the stored player table itself is the
 de-duplication state: each micro-batch (``foreachBatch``)
 
-1. conforms its lines (weeks 1..18, yards parsed, repeats within the batch
-   removed);
+1. conforms its lines (weeks 1..18, yards parsed);
 2. reads the stored rows of the slices it touches (partition pruning keeps
-   this to those slices) and keeps only lines not already stored, matching
-   every column null-safely;
-3. appends those lines to the player table;
+   this to those slices) and groups both by every column, which leaves each
+   line once and shows which are not stored yet;
+3. appends those lines to the player table, in few files for each slice;
 4. optionally recomputes the team-week sums of the touched slices from the
    stored lines and replaces those slices.
 
@@ -23,15 +22,12 @@ stored beside the original and both count in the sums.
 
 from __future__ import annotations
 
-from functools import reduce
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slicewise.operators.conform import conform_player_lines
+from slicewise.operators.conform import comparing_tasks, new_player_lines, requested_lines
 from slicewise.operators.metrics import team_week_metrics
 from slicewise.plans.loads import report_refused
 from slicewise.plans.store import ensure_table, replace_slices, slice_filter
@@ -42,23 +38,17 @@ from slicewise.sources.schemas import RAW_PLAYER_STATS
 
 def merge_new_lines(spark: SparkSession, batch: DataFrame, wh: Warehouse, update_team_weeks: bool) -> list[tuple[int, int]]:
     """Store the batch's lines that are not stored yet; returns the touched slices."""
-    # Used for the touched slices and for the merge: conform the batch once.
-    lines = conform_player_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(tuple(r) for r in lines.select("season", "week").distinct().collect())
-        if not touched:
-            return []
-        table = wh.player_lines
-        ensure_table(spark, table, lines)
-        columns = lines.columns
-        stored = table.read(spark).where(slice_filter(["season", "week"], touched))
-        stored = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in columns])
-        same = reduce(lambda a, b: a & b, [lines[c].eqNullSafe(stored[f"_stored_{c}"]) for c in columns])
-        fresh = lines.join(stored, same, "left_anti")
-        target = spark.table(table.name).columns
-        fresh.select(*target).write.insertInto(table.name)
-    finally:
-        lines.unpersist()
+    asked = requested_lines(batch)
+    touched = sorted(tuple(r) for r in asked.distinct().collect())
+    if not touched:
+        return []
+    table = wh.player_lines
+    stored = table.read(spark).where(slice_filter(["season", "week"], touched))
+    fresh = new_player_lines(batch, stored, comparing_tasks(asked, stored))
+    ensure_table(spark, table, fresh)
+    target = spark.table(table.name).columns
+    # Few files for each slice, since every later batch of the slice reads them.
+    fresh.select(*target).hint("rebalance", "season", "week").write.insertInto(table.name)
     if update_team_weeks:
         stored_lines = table.read(spark).where(slice_filter(["season", "week"], touched))
         replace_slices(spark, wh.team_weeks, team_week_metrics(stored_lines), touched)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from slicewise.operators.conform import conform_player_lines, conform_schedule
+from slicewise.operators.conform import comparing_tasks, conform_player_lines, conform_schedule
 from slicewise.operators.metrics import team_week_metrics
 from slicewise.sources.schemas import GAMES, PLAYER_LINES
 
@@ -116,3 +116,10 @@ def test_corrected_score_keeps_both_rows(spark):
         "game_id string, season int, week int, away_team string, home_team string, away_score bigint, home_score bigint",
     )
     assert conform_schedule(raw).count() == 2
+
+
+def test_tasks_that_compare_lines_follow_their_number(spark):
+    assert comparing_tasks(spark.range(0)) == 1
+    assert comparing_tasks(spark.range(150_000), spark.range(100_000)) == 3
+    assert comparing_tasks(spark.range(100_000_000)) == 200
+    assert comparing_tasks(spark.range(320_000_000)) == 401

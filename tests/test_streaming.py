@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from slicewise.operators.conform import conform_player_lines
+from slicewise.operators.conform import conform_player_lines, new_player_lines
 from slicewise.operators.metrics import team_week_metrics
 from slicewise.plans.warehouse import Warehouse
 from slicewise.sources.schemas import RAW_PLAYER_STATS
 from slicewise.streaming import ingest_player_lines, merge_new_lines
 from tests.example import raw_lines
+from tests.test_plans import plan_of
 
 
 def _land(spark, frame, landing):
@@ -61,3 +62,13 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     before = (_rows(wh.player_lines.read(spark)), _rows(wh.team_weeks.read(spark)))
     merge_new_lines(spark, batch, wh, update_team_weeks=True)
     assert (_rows(wh.player_lines.read(spark)), _rows(wh.team_weeks.read(spark))) == before
+
+
+def test_merge_shuffles_each_line_once_and_sorts_none(spark):
+    raw = raw_lines(spark)
+    stored = conform_player_lines(raw.where("week <= 2"))
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    fresh = new_player_lines(raw.unionByName(raw), stored)
+    tree = plan_of(fresh).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "Join" not in tree and "Sort" not in tree
+    assert _rows(fresh) == _rows(conform_player_lines(raw.where("week > 2")))
