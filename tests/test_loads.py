@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from slicewise.operators import conform
 from slicewise.operators.rankings import rank_one_slice
 from slicewise.operators.requests import validate_requests
-from slicewise.plans import loads
+from slicewise.plans import jobs, loads
 from slicewise.plans.store import clear_partitions, replace_seasons, replace_slices
 from slicewise.plans.warehouse import Warehouse
 from tests.example import raw_lines
+from tests.test_plans import plan_of
 
 
 def _schedule(spark):
@@ -221,3 +224,19 @@ def test_a_run_stopped_before_its_log_is_resumed(spark, scratch, monkeypatch):
     assert {r.request_id for r in loads.apply_load_requests(spark, requests, raw, wh).collect()} == {1, 2}
     assert sorted(map(tuple, wh.team_weeks.read(spark).collect())) == written != []
     assert loads.apply_load_requests(spark, requests, raw, wh).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.load_player_game_stats])
+def test_lines_are_compared_in_tasks_of_bounded_size(spark, scratch, monkeypatch, job):
+    raw_lines(spark).write.parquet(f"{scratch}/player_game_stats.parquet")
+    monkeypatch.setattr(conform, "LINES_PER_TASK", 4)
+    replace, written = loads.replace_slices, {}
+
+    def kept(spark, table, batch, slices):
+        written[table.label] = batch
+        replace(spark, table, batch, slices)
+
+    monkeypatch.setattr(loads, "replace_slices", kept)
+    job(spark, scratch)
+    tasks = re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan_of(written["player_lines"]))
+    assert int(tasks[1]) == raw_lines(spark).where("week between 1 and 18").count() // 4 + 1
