@@ -226,7 +226,7 @@ def test_a_run_stopped_before_its_log_is_resumed(spark, scratch, monkeypatch):
     assert loads.apply_load_requests(spark, requests, raw, wh).count() == 0
 
 
-@pytest.mark.parametrize("job", [jobs.load_player_game_stats, jobs.build_team_week_metrics])
+@pytest.mark.parametrize("job", [jobs.load_player_game_stats, jobs.build_team_week_metrics, jobs.quarantine_unmatched_lines])
 def test_lines_are_compared_in_tasks_of_bounded_size(spark, scratch, monkeypatch, job):
     raw_lines(spark).write.parquet(f"{scratch}/player_game_stats.parquet")
     monkeypatch.setattr(conform, "LINES_PER_TASK", 4)
