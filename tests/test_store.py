@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from slicewise.plans import store
 from slicewise.plans.store import (
     SchemaDriftError,
     SliceTable,
@@ -114,3 +116,23 @@ def test_random_reloads_match_a_python_model(spark, table):
             model[key] = sorted((s, w, t, p + r) for s, w, t, _o, p, r in rows if (s, w) == key)
         expected = sorted(row for rows_of_slice in model.values() for row in rows_of_slice)
         assert _content(spark, table) == expected
+
+
+def test_a_write_does_not_sort_the_rows_of_its_tasks(spark, table, monkeypatch):
+    insert, plans = DataFrameWriter.insertInto, []
+
+    def explained(writer, name, overwrite=None):
+        writer._df.createOrReplaceTempView("written_rows")
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE TABLE {name} SELECT * FROM written_rows").first()[0])
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    replace_slices(spark, table, _rows(spark, [(2030, 1, "ARC", "BAY", 10, 5)]), [(2030, 1)])
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
+def test_a_task_writes_more_slices_than_it_keeps_open(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "OPEN_SLICES", 2)
+    rows = [(2030, week, team, "BAY", week, 5) for team in ("ARC", "COL", "DEN") for week in range(1, 8)]
+    replace_slices(spark, table, _rows(spark, rows).coalesce(1), [(2030, week) for week in range(1, 8)])
+    assert _content(spark, table) == sorted((2030, week, team, week + 5) for _, week, team, *_ in rows)
