@@ -240,3 +240,15 @@ def test_lines_are_compared_in_tasks_of_bounded_size(spark, scratch, monkeypatch
     job(spark, scratch)
     tasks = re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan_of(written["player_lines"]))
     assert int(tasks[1]) == raw_lines(spark).where("week between 1 and 18").count() // 4 + 1
+
+
+def test_leaders_are_found_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    wh, slices = Warehouse(scratch), [(2030, week) for week in range(1, 6)]
+    loads.load_player_lines(spark, raw_lines(spark), wh, slices)
+    loads.build_team_weeks(spark, wh, slices)
+    monkeypatch.setattr(conform, "LINES_PER_TASK", 4)
+    written = []
+    monkeypatch.setattr(loads, "replace_slices", lambda spark, table, batch, slices: written.append(batch))
+    loads.build_insights(spark, wh, slices)
+    tasks = re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan_of(written[0]))
+    assert int(tasks[1]) == wh.player_lines.read(spark).count() // 4 + 1
